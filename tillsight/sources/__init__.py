@@ -4,7 +4,6 @@ from tillsight.sources.export import (
     conform_raw,
     read_export_csv,
     read_invoice_lines,
-    write_export_csv,
 )
 from tillsight.sources.feed import read_line_feed
 from tillsight.sources.uploads import read_uploads
@@ -15,5 +14,4 @@ __all__ = [
     "read_invoice_lines",
     "read_line_feed",
     "read_uploads",
-    "write_export_csv",
 ]

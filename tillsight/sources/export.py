@@ -122,23 +122,3 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
             for c in ("Quantity", "UnitPrice")
         }
     ).select(*RAW_COLUMNS)
-
-
-def write_export_csv(df: DataFrame, path: str) -> None:
-    """Write raw lines as Latin-1 CSV with a header.
-
-    Nulls are empty fields, empty strings are quoted, and characters outside
-    Latin-1 are written as '?'.
-    """
-    (
-        df.select(*RAW_COLUMNS)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "ISO-8859-1")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", False)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
