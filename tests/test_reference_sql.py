@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, duck
 from tillsight.operators import cleaning_sql, features_sql
-from tillsight.plans import export_jobs
+from tillsight.plans import export_jobs, feed_jobs, feed_sql, forecast_jobs
 
 CASES = {
     "clean_transactions": cleaning_sql.CLEAN_TRANSACTIONS_SQL,
@@ -33,6 +33,20 @@ CASES = {
     "price_grid": features_sql.PRICE_GRID_SQL,
 }
 
+JOB_CASES = {
+    "time_split": (forecast_jobs, features_sql.TIME_SPLIT_SQL),
+    "feature_scaling": (forecast_jobs, features_sql.FEATURE_SCALING_SQL),
+    "feature_fill_values": (forecast_jobs, features_sql.FEATURE_FILL_VALUES_SQL),
+    "product_encoding": (forecast_jobs, features_sql.PRODUCT_ENCODING_SQL),
+    "feed_delivery_report": (feed_jobs, feed_sql.FEED_DELIVERY_REPORT_SQL),
+    "feed_merge_transactions": (feed_jobs, feed_sql.FEED_MERGE_TRANSACTIONS_SQL),
+    "feed_product_daily_upsert": (feed_jobs, feed_sql.FEED_PRODUCT_DAILY_UPSERT_SQL),
+    "feed_panel_refresh": (feed_jobs, feed_sql.FEED_PANEL_REFRESH_SQL),
+    "stream_sales_summary": (feed_jobs, feed_sql.STREAM_SALES_SUMMARY_SQL),
+    "stream_clean_lines": (feed_jobs, feed_sql.STREAM_CLEAN_LINES_SQL),
+    "stream_daily_demand": (feed_jobs, feed_sql.STREAM_DAILY_DEMAND_SQL),
+}
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -43,3 +57,11 @@ def test_query_matches_reference_sql(spark, name, folder):
     result = getattr(export_jobs, name)(spark, data_dir)
     expected = duck(data_dir).execute(CASES[name]).fetchall()
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize("name", sorted(JOB_CASES))
+def test_job_matches_reference_sql(spark, small_dir, name):
+    module, sql = JOB_CASES[name]
+    result = getattr(module, name)(spark, small_dir)
+    expected = duck(small_dir).execute(sql).fetchall()
+    assert_same_rows(result.collect(), expected)

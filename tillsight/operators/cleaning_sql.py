@@ -23,11 +23,19 @@ PARSE_TS = (
     "THEN try_strptime({t}, '%Y-%m-%d %H:%M:%S') END"
 )
 
-# Normalised raw lines with stored position and removal reason.
-NORMALIZED_CTE = f"""
-normalized AS (
+def normalized_cte(
+    source: str, extra: str = "", clean_extra: str = "min(pos) AS pos", prefix: str = ""
+) -> str:
+    """CTEs ``normalized``, ``reasoned`` and ``clean`` over ``source``, a
+    subquery of raw lines with a ``pos`` column giving their stored order.
+
+    ``extra`` adds raw columns to the normalised rows; ``clean_extra`` is the
+    aggregate each distinct clean line keeps; ``prefix`` renames the CTEs.
+    """
+    return f"""
+{prefix}normalized AS (
   SELECT
-    pos,
+    pos,{extra}
     InvoiceNo AS invoice_no,
     {_strip("StockCode")} AS stock_code,
     {_strip("coalesce(Description, 'Unknown')")} AS description,
@@ -37,9 +45,9 @@ normalized AS (
     coalesce(CustomerID, -1) AS customer_id,
     {_strip("coalesce(Country, 'Unknown')")} AS country,
     InvoiceDate AS invoice_date_text
-  FROM (SELECT *, row_number() OVER () AS pos FROM invoice_lines)
+  FROM ({source})
 ),
-reasoned AS (
+{prefix}reasoned AS (
   SELECT *,
     CASE
       WHEN invoice_ts IS NULL OR stock_code IS NULL OR quantity IS NULL OR isnan(quantity)
@@ -47,17 +55,22 @@ reasoned AS (
       WHEN quantity <= 0 OR unit_price <= 0 THEN 'not_positive'
       WHEN coalesce(starts_with(invoice_no, 'C'), false) THEN 'cancellation'
     END AS reason
-  FROM normalized
+  FROM {prefix}normalized
 ),
-clean AS (
+{prefix}clean AS (
   SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price,
          customer_id, country,
          quantity * unit_price AS revenue, CAST(invoice_ts AS DATE) AS date,
-         min(pos) AS pos
-  FROM reasoned WHERE reason IS NULL
-  GROUP BY ALL
+         {clean_extra}
+  FROM {prefix}reasoned WHERE reason IS NULL
+  GROUP BY invoice_no, stock_code, description, quantity, invoice_ts, unit_price,
+           customer_id, country
 )"""
 
+
+# Normalised export lines, numbered in scan order, and their clean lines.
+NORMALIZED_CTE = normalized_cte("SELECT *, row_number() OVER () AS pos FROM invoice_lines")
+
 CLEAN_TRANSACTIONS_SQL = f"""
 WITH {NORMALIZED_CTE}
 SELECT invoice_no, stock_code, description, quantity, invoice_ts, unit_price,

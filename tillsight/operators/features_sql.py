@@ -159,3 +159,54 @@ SELECT stock_code, date,
        row_number() OVER (ORDER BY date, stock_code) <= floor(count(*) OVER () * 0.8) AS is_train
 FROM panel
 """
+
+# The nine numeric forecast features, in model order.
+_NUMERIC = (
+    "unit_price",
+    "day_of_week",
+    "month",
+    "week_of_year",
+    "is_weekend",
+    "lag_1",
+    "lag_7",
+    "rolling_mean_7",
+    "rolling_std_7",
+)
+
+_TRAIN_CTE = f"""{PRODUCT_DAILY_CTE},
+split AS (
+  SELECT *, row_number() OVER (ORDER BY date, stock_code) <= floor(count(*) OVER () * 0.8)
+    AS is_train
+  FROM panel
+),
+train AS (SELECT * FROM split WHERE is_train)"""
+
+FEATURE_SCALING_SQL = f"""
+WITH {_TRAIN_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{f}' AS feature, avg({f}) AS mean, "
+    f"CASE WHEN stddev_pop({f}) = 0 THEN 1.0 ELSE stddev_pop({f}) END AS scale FROM train"
+    for f in _NUMERIC
+)
+
+FEATURE_FILL_VALUES_SQL = f"""
+WITH {_TRAIN_CTE}
+""" + "\nUNION ALL\n".join(
+    [
+        f"SELECT '{f}' AS feature, CAST(median({f}) AS DOUBLE) AS fill_number, "
+        f"CAST(NULL AS VARCHAR) AS fill_code FROM train"
+        for f in _NUMERIC
+    ]
+    + [
+        "SELECT 'stock_code', CAST(NULL AS DOUBLE), "
+        "(SELECT stock_code FROM train GROUP BY stock_code ORDER BY count(*) DESC, stock_code "
+        "LIMIT 1)"
+    ]
+)
+
+PRODUCT_ENCODING_SQL = f"""
+WITH {_TRAIN_CTE}
+SELECT stock_code, CAST(row_number() OVER (ORDER BY stock_code) - 1 AS INTEGER) AS slot,
+       CAST(count(*) OVER () AS INTEGER) AS width
+FROM (SELECT DISTINCT stock_code FROM train)
+"""
