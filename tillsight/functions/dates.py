@@ -11,37 +11,25 @@ US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
 ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).cast("int")
-
-
 def parse_invoice_ts(col: Column | str) -> Column:
     """Wall-clock ``timestamp_ntz`` the text denotes, or null.
 
-    The text must match one layout exactly. Fields are assembled with
-    ``try_make_timestamp_ntz``, so impossible dates (30 February, month 13,
-    hour 25) give null and no session time zone is ever applied. Seconds of
-    60, which the constructor would roll into the next minute, are rejected.
+    The text must match one layout exactly; its digit groups are then taken
+    from a single split and assembled with ``try_make_timestamp_ntz``, so
+    impossible dates (30 February, month 13, hour 25) give null and no
+    session time zone is ever applied. Seconds of 60, which the constructor
+    would roll into the next minute, are rejected.
     """
     text = F.col(col) if isinstance(col, str) else col
-    us = F.try_make_timestamp_ntz(
-        _part(text, US_LAYOUT, 3),
-        _part(text, US_LAYOUT, 1),
-        _part(text, US_LAYOUT, 2),
-        _part(text, US_LAYOUT, 4),
-        _part(text, US_LAYOUT, 5),
-        F.lit(0),
-    )
-    iso = F.try_make_timestamp_ntz(
-        _part(text, ISO_LAYOUT, 1),
-        _part(text, ISO_LAYOUT, 2),
-        _part(text, ISO_LAYOUT, 3),
-        _part(text, ISO_LAYOUT, 4),
-        _part(text, ISO_LAYOUT, 5),
-        _part(text, ISO_LAYOUT, 6),
-    )
+    parts = F.split(text, "[/ :-]")
+
+    def part(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+    us = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
+    iso = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
     return (
         F.when(text.rlike(US_LAYOUT), us)
-        .when(text.rlike(ISO_LAYOUT) & (_part(text, ISO_LAYOUT, 6) < 60), iso)
+        .when(text.rlike(ISO_LAYOUT) & (part(6) < 60), iso)
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
