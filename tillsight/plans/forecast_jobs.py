@@ -1,9 +1,9 @@
 """Jobs of the forecasting backtest over an invoice-line export.
 
-The panel is checkpointed once to the session's shared checkpoint folder:
-the split, the fits and the scoring all read it, and the checkpoint cuts the
-lineage back to the raw export so a lost executor recomputes nothing before
-it.
+The panel is written once as a table in the session's shared checkpoint
+folder: the split, the fits and the scoring all read it, and the written
+table cuts the lineage back to the raw export so a lost executor recomputes
+nothing before it.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import forecast, profile
 from tillsight.plans import export_jobs
-from tillsight.session import new_run_dir, scratch_dir
+from tillsight.session import materialize, new_run_dir
 
 PREDICTION_COLUMNS = ("date", "stock_code", "quantity", "unit_price")
 
@@ -28,8 +28,7 @@ class Split:
 
 
 def split_panel(spark: SparkSession, data_dir: str) -> Split:
-    scratch_dir(spark)
-    panel = export_jobs.panel(spark, data_dir).checkpoint()
+    panel = materialize(export_jobs.panel(spark, data_dir), "panel")
     split = forecast.time_split(panel)
     return Split(
         split,

@@ -48,6 +48,19 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and
+    return it read back.
+
+    This cuts the lineage like a checkpoint, and the columnar copy lets
+    later readers prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_dir(spark).rstrip('/')}/tillsight-tables/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_session(
     app: str = "tillsight",
     cores: int | str = "*",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import RAW_COLUMNS, REQUIRED_COLUMNS
-from tillsight.session import scratch_dir
+from tillsight.session import materialize
 
 # Raw column types after conforming; text fields stay unstripped.
 RAW_TYPES = {
@@ -83,27 +83,30 @@ def with_stored_order(df: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """``df`` over at least as many partitions as the cluster has cores.
 
     A small export in one file with one row group is a single scan split, and
     every per-line expression would run in one task. Such input is
-    repartitioned and checkpointed to the shared checkpoint folder; the
-    checkpoint keeps later filters from being pushed back into the single
-    scan task. Large exports have many splits and pass through unchanged.
+    repartitioned and written as a table in the shared checkpoint folder; the
+    written table keeps later filters from being pushed back into the single
+    scan task. Rows are hash-partitioned on ``key``, a column unique per row,
+    which needs no sort (a round-robin repartition sorts its input to stay
+    deterministic). Large exports have many splits and pass through
+    unchanged.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    scratch_dir(spark)
-    return df.repartition(cores).checkpoint()
+    return materialize(df.repartition(cores, F.col(key)), "spread")
 
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw export lines from Parquet, conformed, with their stored order."""
     raw = spark.read.parquet(path)
-    return spread(with_stored_order(conform_raw(raw)).select(*RAW_COLUMNS, ORDER_COLUMN))
+    return spread(
+        with_stored_order(conform_raw(raw)).select(*RAW_COLUMNS, ORDER_COLUMN), ORDER_COLUMN
+    )
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -10,5 +10,6 @@ from tillsight.sources.export import spread
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded files as (upload_id, file_name, uploaded_at, body)."""
     return spread(
-        spark.read.parquet(path).select("upload_id", "file_name", "uploaded_at", "body")
+        spark.read.parquet(path).select("upload_id", "file_name", "uploaded_at", "body"),
+        "upload_id",
     )
