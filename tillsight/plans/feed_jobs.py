@@ -161,7 +161,7 @@ def _downstream_for_products(spark: SparkSession, tables: FeedTables, buckets: l
     panel = features.daily_product_dataset(daily).withColumn("bucket", _bucket())
     panel = panel.checkpoint()
     _overwrite_partitions(panel, tables.panel, "bucket")
-    fresh = spark.read.parquet(tables.panel).filter(F.col("bucket").isin(buckets)).drop("bucket")
+    fresh = panel.drop("bucket")
     eligible = pricing.eligible_products(pricing.product_stats(fresh))
     ds = pricing.elasticity_dataset(fresh, eligible)
     coefficients = pricing.elasticity_coefficients(ds)
@@ -277,14 +277,33 @@ def feed_product_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Stored layouts of the bucketed tables, so that a table with no rows reads.
+PANEL_TABLE_SCHEMA = (
+    "date date, stock_code string, quantity double, unit_price double, revenue double, "
+    "description string, country string, day_of_week int, month int, week_of_year int, "
+    "is_weekend int, lag_1 double, lag_7 double, rolling_mean_7 double, "
+    "rolling_std_7 double, bucket int"
+)
+RECOMMENDATION_TABLE_SCHEMA = (
+    "stock_code string, step int, unit_price double, predicted_demand double, "
+    "revenue double, elasticity double, bucket int"
+)
+
+
+def panel_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    return spark.read.schema(PANEL_TABLE_SCHEMA).parquet(tables.panel)
+
+
+def recommendation_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    return spark.read.schema(RECOMMENDATION_TABLE_SCHEMA).parquet(tables.recommendations)
+
+
 def feed_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_tables(spark, data_dir).panel).select(*PANEL_REFRESH_COLUMNS)
+    return panel_table(spark, _tables(spark, data_dir)).select(*PANEL_REFRESH_COLUMNS)
 
 
 def feed_recommended_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(_tables(spark, data_dir).recommendations).select(
-        *RECOMMENDATION_COLUMNS
-    )
+    return recommendation_table(spark, _tables(spark, data_dir)).select(*RECOMMENDATION_COLUMNS)
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
