@@ -60,8 +60,12 @@ def test_query_matches_reference_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize("name", sorted(JOB_CASES))
-def test_job_matches_reference_sql(spark, small_dir, name):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_job_matches_reference_sql(spark, name, folder):
+    from tests.conftest import data_root
+
+    data_dir = f"{data_root()}/{folder}"
     module, sql = JOB_CASES[name]
-    result = getattr(module, name)(spark, small_dir)
-    expected = duck(small_dir).execute(sql).fetchall()
+    result = getattr(module, name)(spark, data_dir)
+    expected = duck(data_dir).execute(sql).fetchall()
     assert_same_rows(result.collect(), expected)
