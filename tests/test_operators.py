@@ -296,3 +296,42 @@ def test_linear_fit_matches_dense_least_squares(spark, small_dir):
     got = {r.stock_code: r.intercept for r in model.intercepts.collect()}
     for j, code in enumerate(codes):
         assert got[code] == pytest.approx(coef[len(forecast.NUMERIC_FEATURES) + j], rel=1e-6, abs=1e-5)
+
+
+def test_linear_fit_within_groups_matches_separate_fits(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    start = dt.date(2024, 1, 1)
+    for group, bases in ((1, {"A": 50.0, "B": 80.0}), (2, {"A": 10.0, "C": 30.0})):
+        for code, base in bases.items():
+            for d in range(60):
+                day = start + dt.timedelta(days=d)
+                weekend = 1 if day.weekday() >= 5 else 0
+                price = float(rng.uniform(1, 10))
+                lags = rng.uniform(0, 100, size=4)
+                q = base - group * price + 5 * weekend
+                rows.append((group, code, day, q, price, day.weekday(), day.month,
+                             int(day.isocalendar()[1]), weekend, *map(float, lags)))
+    schema = ("upload_id bigint, stock_code string, date date, quantity double, "
+              "unit_price double, day_of_week int, month int, week_of_year int, "
+              "is_weekend int, lag_1 double, lag_7 double, rolling_mean_7 double, "
+              "rolling_std_7 double")
+    panel = spark.createDataFrame(rows, schema)
+    split = forecast.time_split_within(panel, ["upload_id"], 0.8)
+    counts = {r.upload_id: r.n for r in split.filter("is_train").groupBy("upload_id")
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == {1: 96, 2: 96}
+    train, test = split.filter("is_train"), split.filter("not is_train")
+    scored = forecast.linear_forecast_within(train, test, ["upload_id"]).collect()
+    assert len(scored) == 48
+    for r in scored:
+        assert r.pred_linear_regression == pytest.approx(max(r.quantity, 0.0), abs=1e-6)
+    metrics = forecast.forecast_metrics_within(
+        forecast.linear_forecast_within(train, test, ["upload_id"]),
+        {"linear_regression": "pred_linear_regression"},
+        ["upload_id"],
+    ).collect()
+    assert {(m.upload_id, m.rank) for m in metrics} == {(1, 1), (2, 1)}
+    for m in metrics:
+        errors = [r.quantity - max(r.quantity, 0.0) for r in scored if r.upload_id == m.upload_id]
+        assert m.rmse == pytest.approx(math.sqrt(np.mean(np.square(errors))), abs=1e-6)

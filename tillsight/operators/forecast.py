@@ -329,3 +329,97 @@ def forest_forecast(
     scored = model.transform(features(test))
     keep = [c for c in test.columns]
     return scored.select(*keep, F.greatest(F.col("_forest"), F.lit(0.0)).alias(f"pred_{FOREST}"))
+
+
+def time_split_within(
+    panel: DataFrame, keys: Sequence[str], train_ratio: float = DEFAULTS.train_ratio
+) -> DataFrame:
+    """``is_train`` within each outer key group (such as one uploaded file):
+    the group's first floor(n * ratio) rows by (date, stock_code) train.
+
+    A window per group ranks its rows; use it only where a group is bounded,
+    as an uploaded file is.
+    """
+    order = Window.partitionBy(*keys).orderBy("date", "stock_code")
+    whole = Window.partitionBy(*keys)
+    cut = F.floor(F.count(F.lit(1)).over(whole) * F.lit(train_ratio))
+    return panel.withColumn("is_train", F.row_number().over(order) <= cut)
+
+
+def _solve_group(key_names: Sequence[str]):
+    names = list(NUMERIC_FEATURES)
+    pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
+
+    def solve(pdf):
+        import pandas as pd
+
+        gram = np.zeros((len(names), len(names)))
+        for i, j in pairs:
+            gram[i, j] = gram[j, i] = float(pdf[f"g{i}_{j}"].iloc[0] or 0.0)
+        rhs = np.array([float(pdf[f"r{i}"].iloc[0] or 0.0) for i in range(len(names))])
+        slopes = np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ rhs
+        row = {k: [pdf[k].iloc[0]] for k in key_names}
+        row.update({f"b_{f}": [float(b)] for f, b in zip(names, slopes)})
+        return pd.DataFrame(row)
+
+    return solve
+
+
+def linear_forecast_within(train: DataFrame, test: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The linear demand model fitted and scored separately in each outer key
+    group: one 9x9 system per group, solved in a grouped pandas function over
+    one row of moments per group; intercepts per (group, product)."""
+    names = list(NUMERIC_FEATURES)
+    cols = [*names, "quantity"]
+    product = Window.partitionBy(*keys, "stock_code")
+    centred = train.select(*keys, *[(F.col(c) - F.avg(c).over(product)).alias(c) for c in cols])
+    pairs = list(itertools.combinations_with_replacement(range(len(names)), 2))
+    moments = centred.groupBy(*keys).agg(
+        *[F.sum(F.col(names[i]) * F.col(names[j])).alias(f"g{i}_{j}") for i, j in pairs],
+        *[F.sum(F.col(names[i]) * F.col("quantity")).alias(f"r{i}") for i in range(len(names))],
+    )
+    key_types = dict(train.dtypes)
+    schema = ", ".join([f"{k} {key_types[k]}" for k in keys] + [f"b_{f} double" for f in names])
+    slopes = moments.groupBy(*keys).applyInPandas(_solve_group(list(keys)), schema=schema)
+    means = train.groupBy(*keys, "stock_code").agg(*[F.avg(c).alias(c) for c in cols])
+    intercept = F.col("quantity")
+    for f in names:
+        intercept = intercept - F.col(f"b_{f}") * F.col(f)
+    intercepts = means.join(slopes, on=list(keys)).select(
+        *keys, "stock_code", intercept.alias("intercept")
+    )
+    unseen = intercepts.groupBy(*keys).agg(F.avg("intercept").alias("unseen_intercept"))
+    scored = (
+        test.join(intercepts, on=[*keys, "stock_code"], how="left")
+        .join(slopes, on=list(keys), how="left")
+        .join(unseen, on=list(keys), how="left")
+    )
+    prediction = F.coalesce(F.col("intercept"), F.col("unseen_intercept"), F.lit(0.0))
+    for f in names:
+        prediction = prediction + F.coalesce(F.col(f"b_{f}"), F.lit(0.0)) * F.col(f)
+    return scored.withColumn(f"pred_{LINEAR}", F.greatest(prediction, F.lit(0.0))).drop(
+        "intercept", "unseen_intercept", *[f"b_{f}" for f in names]
+    )
+
+
+def forecast_metrics_within(
+    predictions: DataFrame, models: dict[str, str], keys: Sequence[str]
+) -> DataFrame:
+    """RMSE and R-squared per outer key group and model, ranked by RMSE."""
+    aggs = [F.count(F.lit(1)).alias("n"), F.var_pop("quantity").alias("var")]
+    for i, col in enumerate(models.values()):
+        err = F.col("quantity") - F.col(col)
+        aggs.append(F.sum(err * err).alias(f"sse{i}"))
+    totals = predictions.groupBy(*keys).agg(*aggs)
+    n, sst = F.col("n"), F.col("var") * F.col("n")
+    rows = []
+    for i, name in enumerate(models):
+        sse = F.col(f"sse{i}")
+        rmse = F.when(n > 0, F.sqrt(sse / n))
+        r2 = F.when(n == 0, F.lit(None)).when(
+            sst == 0, F.when(sse == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+        ).otherwise(1 - sse / sst)
+        rows.append(F.struct(F.lit(name).alias("model"), rmse.alias("rmse"), r2.alias("r2")))
+    long = totals.select(*keys, F.explode(F.array(*rows)).alias("_m")).select(*keys, "_m.*")
+    rank = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("rmse"), F.asc("model"))
+    return long.withColumn("rank", F.row_number().over(rank).cast("int"))

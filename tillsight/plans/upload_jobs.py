@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import TRANSACTION_COLUMNS
-from tillsight.operators import features, pricing, profile, uploads
+from tillsight.operators import features, forecast, pricing, profile, uploads
 from tillsight.sources.uploads import read_uploads
 
 KEYS = ("upload_id",)
@@ -102,6 +102,24 @@ def upload_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing_per_upload(ok, _daily(spark, data_dir))
 
 
+def upload_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout RMSE, R-squared and rank per upload for the linear demand
+    model and the last-value baseline, each upload split and fitted on its
+    own. Uploads whose panel is empty have no rows."""
+    panel = features.daily_product_dataset(_daily(spark, data_dir), keys=KEYS)
+    split = forecast.time_split_within(panel, KEYS)
+    train = split.filter(F.col("is_train"))
+    test = split.filter(~F.col("is_train"))
+    scored = forecast.linear_forecast_within(train, test, KEYS).withColumn(
+        "pred_last_value", F.greatest(F.col("lag_1"), F.lit(0.0))
+    )
+    return forecast.forecast_metrics_within(
+        scored,
+        {forecast.LINEAR: f"pred_{forecast.LINEAR}", forecast.LAST_VALUE: "pred_last_value"},
+        KEYS,
+    )
+
+
 def upload_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload page's result for every file: validation, summary tiles
     and the priced focal product, each upload's figures kept apart."""
