@@ -71,6 +71,11 @@ def test_feed_merge_resumes_after_a_stop(spark):
     assert_same_rows(daily.collect(), features.product_daily(expected).collect())
     last = spark.read.parquet(tables.commits).agg(F.max("last_feed_seq")).first()[0]
     assert last == 7
+    panel = feed_jobs.panel_table(spark, tables).select(*feed_jobs.PANEL_REFRESH_COLUMNS)
+    expected_panel = features.daily_product_dataset(features.product_daily(expected))
+    assert_same_rows(
+        panel.collect(), expected_panel.select(*feed_jobs.PANEL_REFRESH_COLUMNS).collect()
+    )
     quarantined = spark.read.parquet(tables.quarantine).collect()
     assert [r.reason for r in quarantined] == ["cancellation"]
     first_desc = daily.filter("stock_code = 'A' and date = '2024-01-01'").first()

@@ -2,9 +2,11 @@
 
 The transactions and product-day tables are Parquet tables partitioned by
 sales day, the panel and recommendations by a hash bucket of the product.
-Each feed batch rewrites only the partitions it touches (dynamic partition
-overwrite), so a table is never rewritten whole. After each batch a commit
-record stores the last applied ``feed_seq``; a restart resumes after it.
+Each feed batch rewrites only the day partitions it touches (dynamic
+partition overwrite), so a table is never rewritten whole. After each batch
+a commit record stores the last applied ``feed_seq``; a restart resumes
+after it. The panel and prices of the touched product buckets are then
+refreshed once, with their own commit record.
 Re-applying a batch after a crash is harmless: every rewrite recomputes a
 partition from its old content plus the batch, and the union removes
 repeats.
@@ -141,18 +143,24 @@ def _bucket(col: str = "stock_code") -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(PANEL_BUCKETS)).cast("int")
 
 
-def _last_applied(spark: SparkSession, tables: FeedTables) -> int | None:
+LINES_STAGE = "lines"
+PANEL_STAGE = "panel"
+
+
+def _last_applied(spark: SparkSession, tables: FeedTables, stage: str) -> int | None:
     try:
-        row = spark.read.parquet(tables.commits).agg(F.max("last_feed_seq")).first()
+        commits = spark.read.parquet(tables.commits)
     except Exception:
         return None
-    return row[0] if row else None
+    return commits.filter(F.col("stage") == stage).agg(F.max("last_feed_seq")).first()[0]
 
 
-def _record_commit(spark: SparkSession, tables: FeedTables, batch: int, last_seq: int) -> None:
-    spark.createDataFrame([(batch, last_seq)], "batch bigint, last_feed_seq bigint").write.mode(
-        "append"
-    ).parquet(tables.commits)
+def _record_commit(
+    spark: SparkSession, tables: FeedTables, batch: int, last_seq: int, stage: str
+) -> None:
+    spark.createDataFrame(
+        [(batch, last_seq, stage)], "batch bigint, last_feed_seq bigint, stage string"
+    ).write.mode("append").parquet(tables.commits)
 
 
 def _downstream_for_products(spark: SparkSession, tables: FeedTables, buckets: list[int]) -> None:
@@ -183,8 +191,9 @@ def initialize(spark: SparkSession, export_raw: DataFrame, tables: FeedTables) -
     tx.write.mode("overwrite").partitionBy("date").parquet(tables.transactions)
     daily = features.product_daily(spark.read.parquet(tables.transactions))
     daily.write.mode("overwrite").partitionBy("date").parquet(tables.product_daily)
+    _record_commit(spark, tables, 0, -1, LINES_STAGE)
     _downstream_for_products(spark, tables, list(range(PANEL_BUCKETS)))
-    _record_commit(spark, tables, 0, -1)
+    _record_commit(spark, tables, 0, -1, PANEL_STAGE)
 
 
 def apply_feed(
@@ -194,12 +203,17 @@ def apply_feed(
     tables: FeedTables,
     max_batches: int | None = None,
 ) -> int:
-    """Apply feed lines after the last commit, one arrival day per batch.
-
-    Returns the number of batches applied. ``max_batches`` stops early, as a
-    stop between commits would.
+    """Apply feed lines after the last commit, one arrival day per batch,
+    then refresh the panel and prices of the products they touched.
+
+    Each batch upserts the transactions and product-day partitions of the
+    days it touches and commits its last ``feed_seq``. The panel refresh,
+    the costly step, runs once for all buckets touched since the last panel
+    commit and commits separately, so a stop between the two is caught up on
+    the next call. Returns the number of batches applied; ``max_batches``
+    stops early, as a stop between commits would.
     """
-    last = _last_applied(spark, tables)
+    last = _last_applied(spark, tables, LINES_STAGE)
     if last is None:
         initialize(spark, export_raw, tables)
         last = -1
@@ -213,13 +227,35 @@ def apply_feed(
         if max_batches is not None and applied >= max_batches:
             break
         batch = pending.filter(F.to_date("arrived_at") == F.lit(day))
-        last_seq = batch.agg(F.max("feed_seq")).first()[0]
-        _apply_batch(spark, batch, tables, batch_id=int(last_seq))
-        _record_commit(spark, tables, applied + 1, int(last_seq))
+        last_seq = int(batch.agg(F.max("feed_seq")).first()[0])
+        _apply_batch(spark, batch, tables, batch_id=last_seq)
+        _record_commit(spark, tables, applied + 1, last_seq, LINES_STAGE)
         applied += 1
+    _refresh_panel(spark, feed, tables)
     return applied
 
 
+def _refresh_panel(spark: SparkSession, feed: DataFrame, tables: FeedTables) -> None:
+    """Bring the panel and prices up to the last applied feed line."""
+    lines_seq = _last_applied(spark, tables, LINES_STAGE)
+    panel_seq = _last_applied(spark, tables, PANEL_STAGE)
+    if panel_seq is not None and panel_seq >= lines_seq:
+        return
+    if panel_seq is None:
+        _downstream_for_products(spark, tables, list(range(PANEL_BUCKETS)))
+        _record_commit(spark, tables, 0, lines_seq, PANEL_STAGE)
+        return
+    since = feed.filter(
+        (F.col("feed_seq") > F.lit(panel_seq))
+        & (F.col("feed_seq") <= F.lit(lines_seq))
+    )
+    normalized = cleaning.normalize_lines(since).filter(F.col("reason").isNull())
+    buckets = [r[0] for r in normalized.select(_bucket().alias("b")).distinct().collect()]
+    if buckets:
+        _downstream_for_products(spark, tables, sorted(buckets))
+    _record_commit(spark, tables, 0, lines_seq, PANEL_STAGE)
+
+
 def _apply_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables, batch_id: int) -> None:
     normalized = cleaning.normalize_lines(batch, keep=["feed_seq", ORDER_COLUMN]).checkpoint()
     rejected = normalized.filter(F.col("reason").isNotNull()).select(
@@ -244,10 +280,6 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables, batc
     touched = spark.read.parquet(tables.transactions).filter(F.col("date").isin(days))
     daily = features.product_daily(touched).checkpoint()
     _overwrite_partitions(daily, tables.product_daily, "date")
-    buckets = [
-        r[0] for r in new_lines.select(_bucket().alias("b")).distinct().collect()
-    ]
-    _downstream_for_products(spark, tables, buckets)
 
 
 def run_feed(spark: SparkSession, data_dir: str) -> FeedTables:
