@@ -50,7 +50,7 @@ ELASTICITY_REGRESSORS = ("log_price", "day_of_week", "month", "is_weekend")
 
 @dataclass(frozen=True)
 class AnalysisConfig:
-    """Tunable constants of the analysis; defaults follow the original study."""
+    """Tunable constants of the analysis, with their default values."""
 
     train_ratio: float = 0.8
     min_observations: int = 20
