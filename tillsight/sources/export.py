@@ -83,6 +83,23 @@ def with_stored_order(df: DataFrame) -> DataFrame:
     )
 
 
+# Spread copies already written in this application, by input plan and the
+# modification times of its files, so repeated jobs over one small input
+# write it once.
+_SPREAD: dict[tuple, str] = {}
+
+
+def _input_stamps(df: DataFrame) -> tuple:
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        stamps.append((name, path.getFileSystem(conf).getFileStatus(path).getModificationTime()))
+    return tuple(stamps)
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """``df`` over at least as many partitions as the cluster has cores.
 
@@ -95,10 +112,16 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     deterministic). Large exports have many splits and pass through
     unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return materialize(df.repartition(cores, F.col(key)), "spread")
+    memo = (spark.sparkContext.applicationId, df.semanticHash(), key, _input_stamps(df))
+    if memo in _SPREAD:
+        return spark.read.parquet(_SPREAD[memo])
+    spread_df = materialize(df.repartition(cores, F.col(key)), "spread")
+    _SPREAD[memo] = spread_df.inputFiles()[0].rsplit("/", 1)[0]
+    return spread_df
 
 
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
