@@ -124,7 +124,10 @@ def upload_lines(inspected: DataFrame) -> DataFrame:
 def _present_flags(inspected: DataFrame) -> DataFrame:
     return inspected.select(
         "upload_id",
-        *[(F.col(f"pos_{c}") > 0).alias(f"has_{c}") for c in ("Description", "CustomerID", "Country")],
+        *[
+            (F.col(f"pos_{c}") > 0).alias(f"has_{c}")
+            for c in ("Description", "CustomerID", "Country")
+        ],
     )
 
 

@@ -38,6 +38,7 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-days of the cleaned export, carrying line order."""
     return features.product_daily(ordered_transactions(spark, data_dir))
 
 
@@ -47,6 +48,7 @@ def panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with enough history and price movement, with their score."""
     return pricing.eligible_products(pricing.product_stats(panel(spark, data_dir)))
 
 
@@ -78,6 +80,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the raw export and of its cleaned lines."""
     raw = export_lines(spark, data_dir)
     return cleaning.cleaning_counts(raw, cleaning.clean_transactions(raw))
 
@@ -89,10 +92,12 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_invoice_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw invoice date text with the time it denotes."""
     return cleaning.parse_invoice_dates(export_lines(spark, data_dir))
 
 
 def normalize_stock_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw stock code text with its product code."""
     return cleaning.normalize_stock_codes(export_lines(spark, data_dir))
 
 
@@ -107,18 +112,22 @@ def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per sales day."""
     return profile.daily_demand(transactions(spark, data_dir))
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines counted in 50 equal-width price bins."""
     return profile.price_histogram(spark, transactions(spark, data_dir))
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of line prices at 200 evenly spaced prices."""
     return profile.price_density(transactions(spark, data_dir))
 
 
 def approx_products_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct products and exact lines per day."""
     return profile.approx_products_per_day(transactions(spark, data_dir))
 
 
@@ -126,18 +135,22 @@ def approx_products_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product and sales day with units, price, revenue and first texts."""
     return product_daily_table(spark, data_dir).select(*features.PRODUCT_DAILY_COLUMNS)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday, month, ISO week and weekend flag of every sales day."""
     return features.calendar_features(transactions(spark, data_dir))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand one and seven sales days earlier for every product-day."""
     return features.lag_features(product_daily_table(spark, data_dir))
 
 
 def rolling_demand_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and std of demand over the previous seven sales days."""
     return features.rolling_demand_stats(product_daily_table(spark, data_dir))
 
 
@@ -151,6 +164,7 @@ def daily_product_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales days per product before and after the warm-up drop."""
     return features.product_sales_days(product_daily_table(spark, data_dir))
 
 
@@ -158,49 +172,60 @@ def product_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows, price std and mean demand per product."""
     return pricing.product_stats(panel(spark, data_dir))
 
 
 def eligible_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products eligible for elasticity modelling, with their score."""
     return eligible(spark, data_dir)
 
 
 def focal_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest-scoring eligible product; fails when none is eligible."""
     return pricing.focal_product(eligible(spark, data_dir))
 
 
 def elasticity_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows of eligible products with log demand and log price."""
     p = panel(spark, data_dir)
     return pricing.elasticity_dataset(p, pricing.eligible_products(pricing.product_stats(p)))
 
 
 def elasticity_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product log-log demand fit; the price slope is the elasticity."""
     return pricing.elasticity_coefficients(elasticity_dataset(spark, data_dir))
 
 
 def elasticity_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-sample fitted log demand and demand of every elasticity row."""
     ds = elasticity_dataset(spark, data_dir)
     return pricing.elasticity_fitted(ds, pricing.elasticity_coefficients(ds))
 
 
 def price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolated 5th and 95th percentile of each product's daily price."""
     return pricing.price_bounds(elasticity_dataset(spark, data_dir))
 
 
 def approx_price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based 5th and 95th percentile of each product's daily price."""
     return pricing.approx_price_bounds(elasticity_dataset(spark, data_dir))
 
 
 def modal_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent weekday, month and weekend flag per product."""
     return pricing.modal_scenario(elasticity_dataset(spark, data_dir))
 
 
 def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixty candidate prices per product between its price bounds."""
     ds = elasticity_dataset(spark, data_dir)
     return pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
 
 
 def revenue_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted demand and revenue at every candidate price."""
     ds = elasticity_dataset(spark, data_dir)
     coefficients = pricing.elasticity_coefficients(ds)
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
@@ -223,6 +248,7 @@ def recommended_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elasticity_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products calling for lower or higher prices, and singular fits."""
     return pricing.elasticity_direction_counts(elasticity_coefficients(spark, data_dir))
 
 
@@ -257,6 +283,7 @@ def focal_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def focal_optimal_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal product's revenue-maximising candidate price."""
     curve, coefficients = focal_revenue_curve_table(spark, data_dir)
     return pricing.recommended_prices(curve, coefficients)
 

@@ -62,6 +62,7 @@ RECOMMENDATION_COLUMNS = (
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines from the data folder, conformed and ordered by feed_seq."""
     return read_line_feed(spark, f"{data_dir}/line_feed.parquet")
 
 
@@ -95,6 +96,7 @@ def delivery_report(export_raw: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of every feed row: new, repeat, in export or rejected."""
     return delivery_report(export_jobs.export_lines(spark, data_dir), feed_lines(spark, data_dir))
 
 
@@ -177,7 +179,8 @@ def _downstream_for_products(spark: SparkSession, tables: FeedTables, buckets: l
     best = pricing.recommended_prices(pricing.revenue_curves(grid, coefficients), coefficients)
     best = best.withColumn("bucket", _bucket()).checkpoint()
     # Buckets left without any eligible product must lose their old rows.
-    emptied = [b for b in buckets if b not in {r[0] for r in best.select("bucket").distinct().collect()}]
+    filled = {r[0] for r in best.select("bucket").distinct().collect()}
+    emptied = [b for b in buckets if b not in filled]
     _overwrite_partitions(best, tables.recommendations, "bucket")
     for b in emptied:
         path = f"{tables.recommendations}/bucket={b}"
@@ -218,10 +221,8 @@ def apply_feed(
         initialize(spark, export_raw, tables)
         last = -1
     pending = feed.filter(F.col("feed_seq") > F.lit(last))
-    days = [
-        r["day"]
-        for r in pending.select(F.to_date("arrived_at").alias("day")).distinct().orderBy("day").collect()
-    ]
+    arrival_days = pending.select(F.to_date("arrived_at").alias("day")).distinct()
+    days = [r["day"] for r in arrival_days.orderBy("day").collect()]
     applied = 0
     for day in days:
         if max_batches is not None and applied >= max_batches:
@@ -283,8 +284,10 @@ def _apply_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables, batc
 
 
 def run_feed(spark: SparkSession, data_dir: str) -> FeedTables:
+    """Build the tables from the export and apply the whole feed."""
     tables = FeedTables(new_run_dir(spark, "feed"))
-    apply_feed(spark, export_jobs.export_lines(spark, data_dir), feed_lines(spark, data_dir), tables)
+    export = export_jobs.export_lines(spark, data_dir)
+    apply_feed(spark, export, feed_lines(spark, data_dir), tables)
     return tables
 
 
@@ -300,10 +303,12 @@ def _tables(spark: SparkSession, data_dir: str) -> FeedTables:
 
 
 def feed_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned transactions of export plus feed, maintained incrementally."""
     return spark.read.parquet(_tables(spark, data_dir).transactions).select(*TRANSACTION_COLUMNS)
 
 
 def feed_product_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-days of export plus feed, upserted per touched day."""
     return spark.read.parquet(_tables(spark, data_dir).product_daily).select(
         *features.PRODUCT_DAILY_COLUMNS
     )
@@ -331,10 +336,12 @@ def recommendation_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def feed_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling panel after the feed, refreshed for changed products."""
     return panel_table(spark, _tables(spark, data_dir)).select(*PANEL_REFRESH_COLUMNS)
 
 
 def feed_recommended_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended prices after the feed, refreshed for changed products."""
     return recommendation_table(spark, _tables(spark, data_dir)).select(*RECOMMENDATION_COLUMNS)
 
 

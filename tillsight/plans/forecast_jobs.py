@@ -28,6 +28,7 @@ class Split:
 
 
 def split_panel(spark: SparkSession, data_dir: str) -> Split:
+    """The panel, written once, with its training and test rows."""
     panel = materialize(export_jobs.panel(spark, data_dir), "panel")
     split = forecast.time_split(panel)
     return Split(
@@ -38,22 +39,27 @@ def split_panel(spark: SparkSession, data_dir: str) -> Split:
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which panel rows train: the earliest 80% by (date, stock code)."""
     return split_panel(spark, data_dir).panel.select("stock_code", "date", "is_train")
 
 
 def feature_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training medians of the numeric features and the most frequent code."""
     return forecast.feature_fill_values(split_panel(spark, data_dir).train)
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training mean and population std of each numeric feature."""
     return forecast.feature_scaling(split_panel(spark, data_dir).train)
 
 
 def product_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hot slot of every training product and the slot count."""
     return forecast.product_encoding(split_panel(spark, data_dir).train)
 
 
 def linear_demand_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slopes and per-product intercepts of the linear demand model."""
     return forecast.linear_fit_table(forecast.fit_linear_demand(split_panel(spark, data_dir).train))
 
 
@@ -63,6 +69,7 @@ def _linear_scored(split: Split) -> DataFrame:
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped linear forecasts of the test rows."""
     scored = _linear_scored(split_panel(spark, data_dir))
     return scored.select(*PREDICTION_COLUMNS, f"pred_{forecast.LINEAR}")
 
@@ -83,6 +90,7 @@ def _both_models(split: Split) -> DataFrame:
 
 
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped random-forest forecasts of the test rows."""
     split = split_panel(spark, data_dir)
     scored = forecast.forest_forecast(split.train, split.test)
     return scored.select(*PREDICTION_COLUMNS, f"pred_{forecast.FOREST}")
@@ -120,10 +128,12 @@ def backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, R-squared and rank of the linear and forest models."""
     return backtest(spark, data_dir)[0]
 
 
 def forecast_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test row with both models' clipped forecasts."""
     return backtest(spark, data_dir)[1]
 
 
@@ -142,11 +152,13 @@ def actual_vs_predicted_table(results: DataFrame, predictions: DataFrame) -> Dat
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and predicted test demand of the best model, with the axis limit."""
     results, predictions = backtest(spark, data_dir)
     return actual_vs_predicted_table(results, predictions)
 
 
 def forecast_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel row's standardised numeric features and product slot."""
     split = split_panel(spark, data_dir)
     return forecast.forecast_feature_vectors(
         split.panel,

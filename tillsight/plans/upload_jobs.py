@@ -20,6 +20,7 @@ NO_ELIGIBLE = "no_eligible_product"
 
 
 def inspected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upload with its status, header positions and lines."""
     return uploads.inspect_uploads(read_uploads(spark, f"{data_dir}/uploads.parquet"))
 
 
@@ -47,14 +48,17 @@ def upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of each readable upload, fields by header name."""
     return uploads.upload_lines(inspected(spark, data_dir))
 
 
 def upload_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lines of each valid upload."""
     return _transactions(spark, data_dir).select(*KEYS, *TRANSACTION_COLUMNS)
 
 
 def upload_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary tiles of every valid upload."""
     return profile.sales_summary(_transactions(spark, data_dir), keys=KEYS)
 
 
@@ -63,6 +67,7 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upload_product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-days within each valid upload."""
     return _daily(spark, data_dir)
 
 
@@ -97,6 +102,7 @@ def pricing_per_upload(ok: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def upload_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Focal product, elasticity and best price within each valid upload."""
     ins = inspected(spark, data_dir)
     ok = ins.filter(F.col("status") == uploads.STATUS_OK)
     return pricing_per_upload(ok, _daily(spark, data_dir))
