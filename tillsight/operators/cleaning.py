@@ -142,15 +142,21 @@ def rejected_lines(
     """Every raw line cleaning removes, with the first rule that removed it.
 
     Rule rejects come straight from the normalised rows. Duplicates are the
-    copies that are not the earliest of their line: the copies are joined to
-    the per-line earliest order. The join is on the full line, so a hot group
-    of copies is one skewed join key, which adaptive execution splits.
+    copies that are not the earliest of their line: the lines are joined to
+    the earliest order of each line that has more than one copy, a table that
+    is small when repeats are rare, so adaptive execution can broadcast it.
+    A hot group of copies is one skewed join key, which adaptive execution
+    splits when the join shuffles.
     """
     columns = [*keys, *LINE_KEY, "invoice_date_text", "reason"]
     by_rule = normalized.filter(F.col("reason").isNotNull()).select(*columns)
     valid = normalized.filter(F.col("reason").isNull())
     group = [*keys, *LINE_KEY]
-    earliest = valid.groupBy(*group).agg(F.min(order).alias("_kept"))
+    earliest = (
+        valid.groupBy(*group)
+        .agg(F.min(order).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1)
+    )
     earliest = earliest.select(*[F.col(c).alias(f"_k_{c}") for c in group], "_kept")
     cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group]
     copies = (
