@@ -61,6 +61,14 @@ def _price_counts(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("unit_price").agg(F.count(F.lit(1)).alias("_n"))
 
 
+def _price_range(counts: DataFrame):
+    """Lowest and highest price, from one scalar subquery."""
+    bounds = counts.agg(
+        F.struct(F.min("unit_price").alias("lo"), F.max("unit_price").alias("hi"))
+    ).scalar()
+    return bounds["lo"], bounds["hi"]
+
+
 def price_histogram(
     spark: SparkSession, transactions: DataFrame, bins: int = DEFAULTS.histogram_bins
 ) -> DataFrame:
@@ -70,8 +78,7 @@ def price_histogram(
     With a single distinct price there is one bin holding every line.
     """
     counts = _price_counts(transactions)
-    lo = counts.agg(F.min("unit_price")).scalar()
-    hi = counts.agg(F.max("unit_price")).scalar()
+    lo, hi = _price_range(counts)
     width = (hi - lo) / F.lit(float(bins))
     index = F.when(hi == lo, F.lit(1)).otherwise(
         F.least(F.floor((F.col("unit_price") - lo) / width) + 1, F.lit(bins))
@@ -98,10 +105,15 @@ def price_density(
     grid points. No rows when all prices are equal.
     """
     counts = _price_counts(transactions)
-    lo = counts.agg(F.min("unit_price")).scalar()
-    hi = counts.agg(F.max("unit_price")).scalar()
-    n = counts.agg(F.sum("_n")).scalar()
-    mean = counts.agg(F.sum(F.col("_n") * F.col("unit_price")) / F.sum("_n")).scalar()
+    stats = counts.agg(
+        F.struct(
+            F.min("unit_price").alias("lo"),
+            F.max("unit_price").alias("hi"),
+            F.sum("_n").alias("n"),
+            (F.sum(F.col("_n") * F.col("unit_price")) / F.sum("_n")).alias("mean"),
+        )
+    ).scalar()
+    lo, hi, n, mean = stats["lo"], stats["hi"], stats["n"], stats["mean"]
     var = counts.agg(
         F.sum(F.col("_n") * (F.col("unit_price") - mean) * (F.col("unit_price") - mean))
         / (F.sum("_n") - 1)
