@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillsight.llm import (
     bpe,
     exact_dedup,
+    language_model,
     line_dedup,
+    mixing,
     packed_ids,
     quality_rules,
     section_tokens,
@@ -75,3 +77,13 @@ def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_ids.read_ids(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
+
+
+def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a mixture at the target weights holds each document."""
+    return mixing.plan_mixture(documents(spark, data_dir)).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a trained model and a unigram model."""
+    return language_model.score_texts(documents(spark, data_dir))

@@ -24,8 +24,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _fewer_chunks(texts: pa.Array) -> pa.Array:
+    """The texts written so that fewer distinct chunks give the same ids.
+
+    A-Z become lower case, and a full stop or comma between a letter and white
+    space stands alone. Texts that may hold special tokens stay as they are.
+    """
+    if pc.any(pc.match_substring(texts, "<|")).as_py():
+        return texts
+    return pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,])(\s)", r"\1 \2\3")
+
+
 class ChunkEncoder:
-    """Encodes texts with ``encode_chunks``, which maps strings without white
+    """For tokenizers that also put texts in lower case and cut words from
+    punctuation. Encodes texts with ``encode_chunks``, which maps strings without white
     space to all their ids in one array and the number of ids of each."""
 
     def __init__(self, encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
@@ -46,7 +58,7 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's ids start; the last
         entry is the number of ids. Null texts have no ids."""
-        lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        lists = pc.ascii_split_whitespace(_fewer_chunks(pc.fill_null(texts, "")))
         coded = lists.flatten().dictionary_encode()
         chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         parts = self._ids_of(chunks)
