@@ -12,6 +12,7 @@ from tillsight.llm import (
     line_dedup,
     mixing,
     packed_ids,
+    personal_data,
     quality_rules,
     section_tokens,
     simhash_dedup,
@@ -87,3 +88,9 @@ def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a trained model and a unigram model."""
     return language_model.score_texts(documents(spark, data_dir))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each regular kind."""
+    found = personal_data.find_personal_data(documents(spark, data_dir))
+    return found.withColumn("base_sha256", F.sha2("rule_spans", 256)).drop("rule_spans")
