@@ -201,6 +201,6 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     decoded = files.mapInArrow(
         run, "shard int, start_in_shard long, doc_id long, n_tokens long, ids binary"
     )
-    return decoded.join(base, "shard").select(
+    return decoded.join(F.broadcast(base), "shard").select(
         "doc_id", (F.col("base") + F.col("start_in_shard")).alias("start"), "n_tokens", "ids"
     )
