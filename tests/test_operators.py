@@ -202,7 +202,7 @@ def test_eligibility_and_focal_product(spark):
     assert got["P"].score == pytest.approx(20.519567, abs=1e-6)
     assert pricing.focal_product(eligible).first().stock_code == "P"
     none = pricing.eligible_products(pricing.product_stats(panel.filter("stock_code in ('Q', 'R')")))
-    with pytest.raises(Exception, match="No product has enough daily observations"):
+    with pytest.raises(Exception, match="nothing to price"):
         pricing.focal_product(none).collect()
 
 

@@ -68,6 +68,7 @@ class AnalysisConfig:
     forest_depth: int = 14
     forest_min_leaf: int = 3
     forest_seed: int = 42
+    forest_partitions: int = 32
     cancellation_prefix: str = "C"
     unknown_text: str = "Unknown"
     unknown_customer: int = -1

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # The two accepted layouts of invoice date text: 'M/d/yyyy H:mm' with one or
 # two digit month, day and hour, and 'yyyy-MM-dd HH:mm:ss'.
-US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
+ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def parse_invoice_ts(col: Column | str) -> Column:

@@ -150,6 +150,15 @@ class LinearDemandModel:
         return total
 
 
+def _solve_moments(gram: np.ndarray, rhs: np.ndarray) -> np.ndarray:
+    """Slopes from centred moments, each feature scaled to unit length first, so
+    that one very large value does not hide the other features."""
+    scale = np.sqrt(np.diag(gram))
+    scale[scale == 0] = 1.0
+    scaled = gram / np.outer(scale, scale)
+    return np.linalg.pinv(scaled, rcond=1e-12, hermitian=True) @ (rhs / scale) / scale
+
+
 def fit_linear_demand(train: DataFrame, keys: Sequence[str] = ()) -> LinearDemandModel:
     """Least squares with product intercepts, by centring on product means.
 
@@ -175,7 +184,7 @@ def fit_linear_demand(train: DataFrame, keys: Sequence[str] = ()) -> LinearDeman
         for i, j in pairs:
             gram[i, j] = gram[j, i] = row[f"g{i}_{j}"] or 0.0
         rhs = np.array([row[f"r{i}"] or 0.0 for i in range(len(names))])
-        slopes = np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ rhs
+        slopes = _solve_moments(gram, rhs)
     slope_map = {f: float(b) for f, b in zip(names, slopes)}
     means = train.groupBy(*keys, "stock_code").agg(*[F.avg(c).alias(c) for c in cols])
     intercept = F.col("quantity")
@@ -318,13 +327,14 @@ def forest_forecast(
         seed=seed,
         cacheNodeIds=True,
     )
-    # Tree induction makes one pass over the rows per node group; spread the
-    # rows over every core even when adaptive execution coalesced a small
-    # input into few partitions.
-    rows = features(train).select("_features", "quantity")
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
+    # MLlib samples rows by partition and position, so both are fixed by the
+    # rows' own keys: the same rows give the same forest on any cluster.
+    rows = (
+        features(train)
+        .select("stock_code", "date", "_features", "quantity")
+        .repartition(DEFAULTS.forest_partitions, "stock_code", "date")
+        .sortWithinPartitions("stock_code", "date")
+    )
     model = forest.fit(rows)
     scored = model.transform(features(test))
     keep = [c for c in test.columns]
@@ -357,7 +367,7 @@ def _solve_group(key_names: Sequence[str]):
         for i, j in pairs:
             gram[i, j] = gram[j, i] = float(pdf[f"g{i}_{j}"].iloc[0] or 0.0)
         rhs = np.array([float(pdf[f"r{i}"].iloc[0] or 0.0) for i in range(len(names))])
-        slopes = np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ rhs
+        slopes = _solve_moments(gram, rhs)
         row = {k: [pdf[k].iloc[0]] for k in key_names}
         row.update({f"b_{f}": [float(b)] for f, b in zip(names, slopes)})
         return pd.DataFrame(row)

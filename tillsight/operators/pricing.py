@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from tillsight.config import DEFAULTS, ELASTICITY_REGRESSORS
 
 NO_ELIGIBLE_MESSAGE = (
-    "No product has enough daily observations and price variation for "
-    "elasticity modeling."
+    "nothing to price: every product lacks sales days, price changes or demand"
 )
 STAT_COLUMNS = ("stock_code", "observations", "price_std", "quantity_mean")
 COEFFICIENT_COLUMNS = (

@@ -115,8 +115,10 @@ def price_density(
     ).scalar()
     lo, hi, n, mean = stats["lo"], stats["hi"], stats["n"], stats["mean"]
     var = counts.agg(
-        F.sum(F.col("_n") * (F.col("unit_price") - mean) * (F.col("unit_price") - mean))
-        / (F.sum("_n") - 1)
+        F.try_divide(
+            F.sum(F.col("_n") * (F.col("unit_price") - mean) * (F.col("unit_price") - mean)),
+            F.sum("_n") - 1,
+        )
     ).scalar()
     h = F.sqrt(var) * F.pow(n.cast("double"), F.lit(-0.2))
     last = points - 1
@@ -124,11 +126,11 @@ def price_density(
         "step", F.explode(F.sequence(F.lit(0), F.lit(last)))
     )
     x = lo + F.col("step") * (hi - lo) / F.lit(float(last))
-    z = (x - F.col("unit_price")) / h
+    z = F.try_divide(x - F.col("unit_price"), h)
     kernel = F.col("_n") * F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
     per_step = grid.groupBy("step").agg(F.sum(kernel).alias("_k"))
     return per_step.select(
         F.col("step").cast("int").alias("step"),
         (lo + F.col("step") * (hi - lo) / F.lit(float(last))).alias("unit_price"),
-        (F.col("_k") / (n * h)).alias("density"),
+        F.try_divide("_k", n * h).alias("density"),
     )

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tillsight.config import RAW_COLUMNS, REQUIRED_COLUMNS
 from tillsight.functions import strip_unicode
 from tillsight.operators import cleaning
-from tillsight.sources.export import ORDER_COLUMN, line_order
+from tillsight.sources.export import ORDER_COLUMN, line_order, text_number
 
 # Field text that an uploaded file uses for a missing value.
 UPLOAD_NULL_TOKENS = ("NA", "N/A", "NaN", "nan", "null", "NULL", "None", "n/a", "#N/A")
-# A comma outside double quotes: the field separator of a CSV line.
-_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma that separates fields while a line is split.
+_SEPARATOR = "\u0001"
 
 STATUS_OK = "ok"
 STATUS_MISSING = "missing_columns"
@@ -34,9 +34,26 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def _fields(line: Column) -> Column:
+    """Raw fields of a CSV line: cut at the commas with an even number of
+    double quotes after them. The work is linear in the length of the line."""
+
+    def marked(pieces: Column) -> Column:
+        return F.transform(
+            pieces,
+            lambda piece, i: F.when(
+                (F.size(pieces) - i) % 2 == 1, F.replace(piece, F.lit(","), F.lit(_SEPARATOR))
+            ).otherwise(piece),
+        )
+
+    # The one-element array lets every piece refer to the split line without splitting it again.
+    pieces = F.transform(F.array(F.split(line, '"', -1)), marked)[0]
+    return F.split(F.array_join(pieces, '"'), _SEPARATOR, -1)
+
+
 def _header_names(line: Column) -> Column:
     """Column names of a header line, without surrounding white space."""
-    return F.transform(F.split(line, _SEPARATOR, -1), lambda h: strip_unicode(_unquote(h)))
+    return F.transform(_fields(line), lambda h: strip_unicode(_unquote(h)))
 
 
 def _field_values(line: Column) -> Column:
@@ -46,7 +63,7 @@ def _field_values(line: Column) -> Column:
         text = _unquote(x)
         return F.when((text == "") | text.isin(*UPLOAD_NULL_TOKENS), F.lit(None)).otherwise(text)
 
-    return F.transform(F.split(line, _SEPARATOR, -1), value)
+    return F.transform(_fields(line), value)
 
 
 def _lines(body: Column) -> Column:
@@ -65,7 +82,7 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
         readable.alias("_readable"),
         F.when(readable, _lines(F.col("body"))).alias("_lines"),
     )
-    step = step.withColumn("_header", _header_names(F.element_at("_lines", 1)))
+    step = step.withColumn("_header", _header_names(F.try_element_at("_lines", F.lit(1))))
     missing = F.filter(
         F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
         lambda c: ~F.coalesce(F.array_contains(F.col("_header"), c), F.lit(False)),
@@ -143,10 +160,10 @@ def upload_normalized(inspected: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("InvoiceNo"),
         F.col("StockCode"),
         F.col("Description"),
-        F.col("Quantity").try_cast("double").alias("Quantity"),
+        text_number(F.col("Quantity"), "double").alias("Quantity"),
         F.col("InvoiceDate"),
-        F.col("UnitPrice").try_cast("double").alias("UnitPrice"),
-        F.col("CustomerID").try_cast("double").try_cast("bigint").alias("CustomerID"),
+        text_number(F.col("UnitPrice"), "double").alias("UnitPrice"),
+        text_number(F.col("CustomerID"), "bigint").alias("CustomerID"),
         F.col("Country"),
         line_order(0, F.lit(""), F.col("line_no")).alias(ORDER_COLUMN),
     )

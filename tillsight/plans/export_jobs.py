@@ -252,11 +252,19 @@ def elasticity_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return pricing.elasticity_direction_counts(elasticity_coefficients(spark, data_dir))
 
 
+def _focal_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elasticity rows of the focal product.
+
+    Its code is looked up first, so the job fails here when nothing is
+    eligible, and the rows are found by a plain filter.
+    """
+    focal = pricing.focal_product(eligible(spark, data_dir)).select("stock_code").first()
+    return elasticity_dataset(spark, data_dir).where(F.col("stock_code") == focal["stock_code"])
+
+
 def focal_elasticity_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal product's elasticity rows with its elasticity, written."""
-    ds = elasticity_dataset(spark, data_dir)
-    focal = pricing.focal_product(eligible(spark, data_dir)).select("stock_code")
-    ds = ds.join(focal, on="stock_code", how="left_semi")
+    ds = _focal_dataset(spark, data_dir)
     coefficients = pricing.elasticity_coefficients(ds)
     fitted = pricing.elasticity_fitted(ds, coefficients).join(
         coefficients.select("stock_code", "elasticity"), on="stock_code"
@@ -268,9 +276,7 @@ def focal_revenue_curve_table(
     spark: SparkSession, data_dir: str
 ) -> tuple[DataFrame, DataFrame]:
     """The focal product's revenue curve and its coefficients, lazily."""
-    ds = elasticity_dataset(spark, data_dir)
-    focal = pricing.focal_product(eligible(spark, data_dir)).select("stock_code")
-    ds = ds.join(focal, on="stock_code", how="left_semi")
+    ds = _focal_dataset(spark, data_dir)
     coefficients = pricing.elasticity_coefficients(ds)
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
     return pricing.revenue_curves(grid, coefficients), coefficients

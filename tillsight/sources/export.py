@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import RAW_COLUMNS, REQUIRED_COLUMNS
-from tillsight.session import materialize
 
 # Raw column types after conforming; text fields stay unstripped.
 RAW_TYPES = {
@@ -29,15 +28,22 @@ _EMPTY_FIELD = "\u0000"
 ORDER_COLUMN = "line_order"
 
 
-def _number(col: Column, to: str) -> Column:
-    """Text or number to ``to``; text that is not a number becomes null.
+# Decimal text with an optional exponent; casts alone also accept '5d' or '5f'.
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
-    Integers go through double so that '17001.0' reads as 17001.
+
+def text_number(col: Column, to: str) -> Column:
+    """Text to ``to``; text that is not a number becomes null.
+
+    Whole numbers go through decimal, so '17001.0' reads as 17001 and long ids
+    keep every digit.
     """
-    as_double = col.try_cast("double")
+    number = F.when(col.rlike(_NUMBER_TEXT), F.trim(col))
     if to == "bigint":
-        return as_double.try_cast("bigint")
-    return as_double
+        return F.coalesce(
+            number.try_cast("bigint"), number.try_cast("decimal(38,9)").try_cast("bigint")
+        )
+    return number.try_cast(to)
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
@@ -49,7 +55,7 @@ def conform_raw(df: DataFrame) -> DataFrame:
     renamed = df.toDF(*[c.strip() for c in df.columns])
     missing = [c for c in REQUIRED_COLUMNS if c not in renamed.columns]
     if missing:
-        raise ValueError(f"Missing required columns: {missing}")
+        raise ValueError(f"the export lacks these columns: {missing}")
     out = {}
     for name in RAW_COLUMNS:
         kind = RAW_TYPES[name]
@@ -58,7 +64,8 @@ def conform_raw(df: DataFrame) -> DataFrame:
         elif kind == "string":
             out[name] = F.col(name).cast("string")
         else:
-            out[name] = _number(F.col(name), kind)
+            is_text = renamed.schema[name].dataType.typeName() == "string"
+            out[name] = text_number(F.col(name), kind) if is_text else F.col(name).try_cast(kind)
     return renamed.withColumns(out)
 
 
@@ -83,53 +90,10 @@ def with_stored_order(df: DataFrame) -> DataFrame:
     )
 
 
-# Spread copies already written in this application, by input plan and the
-# modification times of its files, so repeated jobs over one small input
-# write it once.
-_SPREAD: dict[tuple, str] = {}
-
-
-def _input_stamps(df: DataFrame) -> tuple:
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stamps = []
-    for name in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        stamps.append((name, path.getFileSystem(conf).getFileStatus(path).getModificationTime()))
-    return tuple(stamps)
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores.
-
-    A small export in one file with one row group is a single scan split, and
-    every per-line expression would run in one task. Such input is
-    repartitioned and written as a table in the shared checkpoint folder; the
-    written table keeps later filters from being pushed back into the single
-    scan task. Rows are hash-partitioned on ``key``, a column unique per row,
-    which needs no sort (a round-robin repartition sorts its input to stay
-    deterministic). Large exports have many splits and pass through
-    unchanged.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    memo = (spark.sparkContext.applicationId, df.semanticHash(), key, _input_stamps(df))
-    if memo in _SPREAD:
-        return spark.read.parquet(_SPREAD[memo])
-    spread_df = materialize(df.repartition(cores, F.col(key)), "spread")
-    _SPREAD[memo] = spread_df.inputFiles()[0].rsplit("/", 1)[0]
-    return spread_df
-
-
 def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw export lines from Parquet, conformed, with their stored order."""
     raw = spark.read.parquet(path)
-    return spread(
-        with_stored_order(conform_raw(raw)).select(*RAW_COLUMNS, ORDER_COLUMN), ORDER_COLUMN
-    )
+    return with_stored_order(conform_raw(raw)).select(*RAW_COLUMNS, ORDER_COLUMN)
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
