@@ -42,6 +42,15 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
 
 
+def id_key(column: str = "doc_id") -> Column:
+    """A row's id as text, with a name for null.
+
+    Joins and groupings on it share one exchange, which null-safe comparisons
+    of the id itself would not.
+    """
+    return F.coalesce(F.col(column).cast("string"), F.lit("null"))
+
+
 def salt(*keys: Column) -> Column:
     """A share number from 0 to ``SALTS`` - 1 that depends only on ``keys``."""
     return F.pmod(F.xxhash64(*keys), F.lit(SALTS)).cast("int")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.columns import per_salt, salt, salts_seen, text_of
+from tillsight.llm.columns import id_key, per_salt, salt, salts_seen, text_of
 
 
 def _digest(text: Column) -> Column:
@@ -63,9 +63,8 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     Of rows equal in both doc_id and text, one stays.
     """
     rows = docs.select(
-        F.struct("*").alias("row"), F.col("doc_id").alias("id"), _digest(text_of()).alias("digest")
+        F.struct("*").alias("row"), id_key().alias("id"), _digest(text_of()).alias("digest")
     )
-    winners = copy_groups(docs).select(F.col("keep_id").alias("id"), "digest")
-    same = rows.id.eqNullSafe(winners.id) & (rows.digest == winners.digest)
-    kept = rows.join(winners, same, "left_semi").dropDuplicates(["id", "digest"])
+    winners = copy_groups(docs).select(id_key("keep_id").alias("id"), "digest")
+    kept = rows.join(winners, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
     return kept.select("row.*")

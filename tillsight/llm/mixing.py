@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.llm.columns import per_salt, salt, salts_seen, text_of, words_of
+from tillsight.llm.columns import id_key, per_salt, salt, salts_seen, text_of, words_of
 from tillsight.session import materialize
 
 LEVELS = ("domain", "lang", "source")
@@ -159,14 +159,15 @@ def mix(docs: DataFrame, **options) -> DataFrame:
     chosen = (
         plan_mixture(docs, **options)
         .where("copies > 0")
-        .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+        .groupBy(id_key().alias("id"), "text_hash")
         .agg(F.max("copies").alias("copies"))
     )
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64(text_of()).alias("text_hash"))
-    same = rows.doc_id.eqNullSafe(chosen.id) & (rows.text_hash == chosen.hash)
+    rows = docs.select(
+        F.struct("*").alias("row"), id_key().alias("id"), F.xxhash64(text_of()).alias("text_hash")
+    )
     repeated = (
-        rows.dropDuplicates(["doc_id", "text_hash"])
-        .join(chosen, same)
+        rows.dropDuplicates(["id", "text_hash"])
+        .join(chosen, ["id", "text_hash"])
         .select("row", F.explode(F.sequence(F.lit(1), "copies")))
     )
     return repeated.select("row.*")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.arrow_text import lower_words, slices
-from tillsight.llm.columns import per_salt, salt, salts_seen, text_of
+from tillsight.llm.columns import id_key, per_salt, salt, salts_seen, text_of
 from tillsight.llm.components import smallest_reachable
 from tillsight.llm.golay import near_indices
 from tillsight.session import materialize
@@ -266,13 +266,9 @@ def drop_near_copies(
     Of rows equal in both doc_id and text, one stays.
     """
     groups = near_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")
-    )
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     rows = docs.select(
-        F.struct("*").alias("row"),
-        F.col("doc_id").cast("long").alias("id"),
-        F.xxhash64(text_of()).alias("text_hash"),
+        F.struct("*").alias("row"), id_key().alias("id"), F.xxhash64(text_of()).alias("text_hash")
     )
-    stay = rows.join(kept, rows.id.eqNullSafe(kept.kept_id), "left_semi")
+    stay = rows.join(kept.select(id_key().alias("id")), "id", "left_semi")
     return stay.dropDuplicates(["id", "text_hash"]).select("row.*")
