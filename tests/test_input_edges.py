@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import NUMERIC_FEATURES
 from tillsight.functions.dates import parse_invoice_ts
-from tillsight.operators import forecast, profile, uploads
+from tillsight.operators import cleaning, features, forecast, profile, uploads
 from tillsight.plans import export_jobs
 from tillsight.sources.export import conform_raw, text_number
 
@@ -79,3 +79,16 @@ def test_focal_jobs_fail_when_nothing_is_eligible(spark, monkeypatch, small_dir)
     for job in (export_jobs.focal_curve_preview, export_jobs.focal_optimal_price):
         with pytest.raises(Exception, match="nothing to price"):
             job(spark, small_dir)
+
+
+def test_product_code_stands_in_for_texts_an_export_lacks(spark):
+    columns = "InvoiceNo string, StockCode string, Quantity double, InvoiceDate string, UnitPrice double"
+    line = ("1", "A", 1.0, "1/1/2024 9:00", 2.0)
+    lacking = conform_raw(spark.createDataFrame([line], columns))
+    empty = conform_raw(
+        spark.createDataFrame([(*line, None, None)], columns + ", Description string, Country string")
+    )
+    for raw, text in ((lacking, "A"), (empty, "Unknown")):
+        ordered = raw.withColumn("line_order", F.lit(1))
+        day = features.product_daily(cleaning.transactions_from_raw(ordered)).first()
+        assert (day.description, day.country) == (text, text)

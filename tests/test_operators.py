@@ -236,7 +236,7 @@ def test_exact_elasticity_and_best_price(spark, start, beta, step, price, demand
     assert (bounds.min_price, bounds.max_price) == (pytest.approx(2.0), pytest.approx(20.0))
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
     assert grid.count() == 60 and scenario.day_of_week is not None
-    best = pricing.recommended_prices(pricing.revenue_curves(grid, coefficients), coefficients).first()
+    best = pricing.recommended_prices(pricing.revenue_curves(grid, coefficients)).first()
     assert best.step == step
     assert best.unit_price == pytest.approx(price)
     assert best.predicted_demand == pytest.approx(demand, abs=1e-6)

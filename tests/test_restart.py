@@ -6,11 +6,13 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillsight.config import LINE_KEY, RAW_COLUMNS, TRANSACTION_COLUMNS
 from tillsight.operators import cleaning, features
 from tillsight.plans import analysis_jobs, feed_jobs
+from tillsight.session import resumable_run_dir
 from tillsight.sources.export import ORDER_COLUMN, line_order
 from tillsight.sources.feed import conform_feed
 from tillsight.streaming import feed_stream
@@ -61,13 +63,21 @@ def test_feed_merge_resumes_after_a_stop(spark):
     export = _export(spark)
     feed = conform_feed(spark.createDataFrame(_feed_rows(), FEED))
     tables = feed_jobs.FeedTables(tempfile.mkdtemp(prefix="feed-") + "/t")
-    assert feed_jobs.apply_feed(spark, export, feed, tables, max_batches=1) == 1
-    assert feed_jobs.apply_feed(spark, export, feed, tables) == 2
-    assert feed_jobs.apply_feed(spark, export, feed, tables) == 0
+    assert feed_jobs.apply_feed(spark, export, feed.filter("feed_seq <= 2"), tables) == 2
+    # A run that stops after it wrote lines but before its commit leaves days
+    # that do not count; these hold one made-up line each.
+    stray = spark.read.parquet(f"{tables.transactions}/batch=-1").limit(1)
+    feed_stream.write_days(stray.withColumn("quantity", F.lit(99.0)), tables.transactions, 7)
+    assert feed_jobs.apply_feed(spark, export, feed, tables) == 7
+    commits = spark.read.parquet(tables.commits).count()
+    assert feed_jobs.apply_feed(spark, export, feed, tables) == 7
+    assert spark.read.parquet(tables.commits).count() == commits
     expected = _expected_transactions(spark, export, feed)
-    got = spark.read.parquet(tables.transactions).select(*TRANSACTION_COLUMNS)
+    got = feed_jobs.current_table(spark, tables, tables.transactions).select(*TRANSACTION_COLUMNS)
     assert_same_rows(got.collect(), expected.select(*TRANSACTION_COLUMNS).collect())
-    daily = spark.read.parquet(tables.product_daily).select(*features.PRODUCT_DAILY_COLUMNS)
+    daily = feed_jobs.current_table(spark, tables, tables.product_daily).select(
+        *features.PRODUCT_DAILY_COLUMNS
+    )
     assert_same_rows(daily.collect(), features.product_daily(expected).collect())
     last = spark.read.parquet(tables.commits).agg(F.max("last_feed_seq")).first()[0]
     assert last == 7
@@ -110,6 +120,28 @@ def test_feed_stream_is_exactly_once_across_files_and_restarts(spark):
     assert daily[dt.date(2024, 1, 1)] == (4.0, 2)
 
 
+def test_unreadable_commits_stop_the_feed_instead_of_resetting_it(spark):
+    tables = feed_jobs.FeedTables(tempfile.mkdtemp(prefix="feed-") + "/t")
+    export = _export(spark)
+    feed = conform_feed(spark.createDataFrame(_feed_rows(), FEED))
+    os.makedirs(tables.commits)
+    # Deliberately corrupted: not a Parquet file.
+    with open(f"{tables.commits}/part-0.parquet", "w") as file:
+        file.write("damaged")
+    with pytest.raises(Exception, match="part-0.parquet|Parquet"):
+        feed_jobs.apply_feed(spark, export, feed, tables)
+    assert not os.path.exists(tables.transactions)
+
+
+def test_resumable_folder_follows_the_input(spark):
+    path = tempfile.mkdtemp(prefix="input-") + "/t.parquet"
+    spark.range(3).write.parquet(path)
+    first = resumable_run_dir(spark, "job", path)
+    assert resumable_run_dir(spark, "job", path) == first
+    spark.range(1).write.mode("append").parquet(path)
+    assert resumable_run_dir(spark, "job", path) != first
+
+
 def test_pricing_run_skips_finished_buckets(spark, small_dir):
     from tillsight.plans import export_jobs
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULTS, LINE_KEY, TRANSACTION_COLUMNS
 from tillsight.functions import parse_invoice_ts, strip_unicode
-from tillsight.sources.export import ORDER_COLUMN
+from tillsight.sources.export import ABSENT, ORDER_COLUMN
 
 REASON_MISSING = "missing"
 REASON_NOT_POSITIVE = "not_positive"
@@ -33,10 +33,10 @@ REASON_CANCELLATION = "cancellation"
 REASON_DUPLICATE = "duplicate"
 
 
-def _has(present: Mapping[str, Column] | None, name: str) -> Column:
+def _has(raw: DataFrame, present: Mapping[str, Column] | None, name: str) -> Column:
     if present and name in present:
         return present[name]
-    return F.lit(True)
+    return F.lit(ABSENT not in raw.schema[name].metadata)
 
 
 def normalize_lines(
@@ -48,17 +48,18 @@ def normalize_lines(
 
     ``present`` maps an optional raw column to a boolean column that says
     whether the row's source file has it; defaults are filled only then.
+    Without it, the column's own metadata says so.
     ``keep`` names extra columns to carry along (keys, order).
     """
     unknown = F.lit(DEFAULTS.unknown_text)
     description = F.when(
-        _has(present, "Description"), strip_unicode(F.coalesce(F.col("Description"), unknown))
+        _has(raw, present, "Description"), strip_unicode(F.coalesce(F.col("Description"), unknown))
     )
     country = F.when(
-        _has(present, "Country"), strip_unicode(F.coalesce(F.col("Country"), unknown))
+        _has(raw, present, "Country"), strip_unicode(F.coalesce(F.col("Country"), unknown))
     )
     customer = F.when(
-        _has(present, "CustomerID"),
+        _has(raw, present, "CustomerID"),
         F.coalesce(F.col("CustomerID"), F.lit(DEFAULTS.unknown_customer).cast("bigint")),
     )
     out = raw.select(

@@ -275,7 +275,8 @@ def price_grid(
 def revenue_curves(
     grid: DataFrame, coefficients: DataFrame, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Predicted demand and revenue at every candidate price."""
+    """Predicted demand and revenue at every candidate price, with the
+    product's elasticity."""
     joined = grid.join(coefficients, on=[*keys, "stock_code"], how="inner")
     demand = F.exp(_linear_prediction())
     return joined.select(
@@ -289,12 +290,11 @@ def revenue_curves(
         "is_weekend",
         demand.alias("predicted_demand"),
         (F.col("unit_price") * demand).alias("revenue"),
+        "elasticity",
     )
 
 
-def recommended_prices(
-    curves: DataFrame, coefficients: DataFrame, keys: Sequence[str] = ()
-) -> DataFrame:
+def recommended_prices(curves: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per product, the candidate with the highest revenue (lowest step on
     ties), with its elasticity.
 
@@ -303,12 +303,7 @@ def recommended_prices(
     """
     w = Window.partitionBy(*keys, "stock_code").orderBy(F.desc("revenue"), F.asc("step"))
     best = curves.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-    joined = best.join(
-        coefficients.select(*keys, "stock_code", "elasticity"),
-        on=[*keys, "stock_code"],
-        how="inner",
-    )
-    return joined.select(
+    return best.select(
         *keys,
         "stock_code",
         "step",

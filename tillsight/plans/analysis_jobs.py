@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import features, pricing, profile
 from tillsight.plans import export_jobs, forecast_jobs
-from tillsight.session import new_run_dir, scratch_dir
+from tillsight.session import new_run_dir, path_exists, resumable_run_dir, scratch_dir
 
 # Result tables of one analysis, under the folder names they are written to.
 RESULT_TABLES = (
@@ -70,13 +70,6 @@ def full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_jobs.headline_metrics(spark, data_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def price_all_products(
     spark: SparkSession, panel: DataFrame, out_dir: str, buckets: int = 8
 ) -> DataFrame:
@@ -89,15 +82,16 @@ def price_all_products(
     restart skips those and produces the same tables. The elasticity rows
     are checkpointed once, so each bucket reads them instead of the export.
     """
+    done = f"{out_dir}/recommendations/bucket={{}}/_SUCCESS"
+    open_buckets = [b for b in range(buckets) if not path_exists(spark, done.format(b))]
+    if not open_buckets:
+        return spark.read.parquet(f"{out_dir}/recommendations").drop("bucket")
     scratch_dir(spark)
     eligible = pricing.eligible_products(pricing.product_stats(panel))
     rows = pricing.elasticity_dataset(panel, eligible).withColumn(
         "bucket", F.pmod(F.xxhash64("stock_code"), F.lit(buckets)).cast("int")
     ).checkpoint()
-    for b in range(buckets):
-        done = f"{out_dir}/recommendations/bucket={b}/_SUCCESS"
-        if _exists(spark, done):
-            continue
+    for b in open_buckets:
         ds = rows.filter(F.col("bucket") == b).drop("bucket")
         coefficients = pricing.elasticity_coefficients(ds)
         coefficients.write.mode("overwrite").parquet(f"{out_dir}/coefficients/bucket={b}")
@@ -106,14 +100,17 @@ def price_all_products(
         curves = pricing.revenue_curves(grid, coefficients)
         curves.write.mode("overwrite").parquet(f"{out_dir}/curves/bucket={b}")
         curves = spark.read.parquet(f"{out_dir}/curves/bucket={b}")
-        best = pricing.recommended_prices(curves, coefficients)
+        best = pricing.recommended_prices(curves)
         best.write.mode("overwrite").parquet(f"{out_dir}/recommendations/bucket={b}")
     return spark.read.parquet(f"{out_dir}/recommendations").drop("bucket")
 
 
 def elasticity_all_products_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommended prices of every eligible product from a restartable run."""
-    out = new_run_dir(spark, "pricing_run")
+    """Recommended prices of every eligible product from a restartable run.
+
+    A run that was stopped goes on with the buckets it lacks.
+    """
+    out = resumable_run_dir(spark, "pricing_run", f"{data_dir}/invoice_lines.parquet")
     result = price_all_products(spark, export_jobs.panel(spark, data_dir), out)
     return result.select(
         "stock_code", "step", "unit_price", "predicted_demand", "revenue", "elasticity"

@@ -229,7 +229,7 @@ def revenue_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = elasticity_dataset(spark, data_dir)
     coefficients = pricing.elasticity_coefficients(ds)
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
-    return pricing.revenue_curves(grid, coefficients)
+    return pricing.revenue_curves(grid, coefficients).drop("elasticity")
 
 
 def recommended_prices_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +237,7 @@ def recommended_prices_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = elasticity_dataset(spark, data_dir)
     coefficients = pricing.elasticity_coefficients(ds)
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
-    return pricing.recommended_prices(pricing.revenue_curves(grid, coefficients), coefficients)
+    return pricing.recommended_prices(pricing.revenue_curves(grid, coefficients))
 
 
 def recommended_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,31 +272,28 @@ def focal_elasticity_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(fitted, new_run_dir(spark, "elasticity_product_data"))
 
 
-def focal_revenue_curve_table(
-    spark: SparkSession, data_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """The focal product's revenue curve and its coefficients, lazily."""
+def focal_revenue_curve_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal product's revenue curve and its elasticity, lazily."""
     ds = _focal_dataset(spark, data_dir)
     coefficients = pricing.elasticity_coefficients(ds)
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
-    return pricing.revenue_curves(grid, coefficients), coefficients
+    return pricing.revenue_curves(grid, coefficients)
 
 
 def focal_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal product's 60-point revenue curve, written."""
-    curve, _ = focal_revenue_curve_table(spark, data_dir)
+    curve = focal_revenue_curve_table(spark, data_dir).drop("elasticity")
     return write_table(curve, new_run_dir(spark, "revenue_optimization_table"), sort=["step"])
 
 
 def focal_optimal_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal product's revenue-maximising candidate price."""
-    curve, coefficients = focal_revenue_curve_table(spark, data_dir)
-    return pricing.recommended_prices(curve, coefficients)
+    return pricing.recommended_prices(focal_revenue_curve_table(spark, data_dir))
 
 
 def focal_curve_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fifteen candidate prices of the focal product."""
-    curve, _ = focal_revenue_curve_table(spark, data_dir)
+    curve = focal_revenue_curve_table(spark, data_dir)
     return curve.filter(F.col("step") < 15).select(
         "stock_code", "step", "unit_price", "predicted_demand", "revenue"
     )

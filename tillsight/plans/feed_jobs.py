@@ -1,15 +1,15 @@
 """Incremental maintenance of the sales tables as feed lines arrive.
 
-The transactions and product-day tables are Parquet tables partitioned by
-sales day, the panel and recommendations by a hash bucket of the product.
-Each feed batch rewrites only the day partitions it touches (dynamic
-partition overwrite), so a table is never rewritten whole. After each batch
-a commit record stores the last applied ``feed_seq``; a restart resumes
-after it. The panel and prices of the touched product buckets are then
-refreshed once, with their own commit record.
-Re-applying a batch after a crash is harmless: every rewrite recomputes a
-partition from its old content plus the batch, and the union removes
-repeats.
+The transactions and product-day tables hold whole sales days, in versions:
+a batch of feed lines writes a new version of each day it touches and leaves
+the others alone. Its commit record then names those days and the last
+applied ``feed_seq``, which makes the new versions count. A run stopped at any
+moment therefore still has every day's last committed version, and a restart
+resumes after that ``feed_seq``.
+
+The panel and recommendations are partitioned by a hash bucket of the
+product. The buckets of the touched products are then recomputed from the
+product-days, with their own commit record.
 
 Late lines count on their own invoice day, so a batch may touch old days;
 the product's later panel rows are then recomputed, since lags count sales
@@ -26,14 +26,16 @@ from pyspark.sql import functions as F
 from tillsight.config import LINE_KEY, TRANSACTION_COLUMNS
 from tillsight.operators import cleaning, features, pricing, profile
 from tillsight.plans import export_jobs
-from tillsight.session import new_run_dir, scratch_dir
+from tillsight.session import path_exists, resumable_run_dir, scratch_dir
 from tillsight.sources.export import ORDER_COLUMN
 from tillsight.sources.feed import read_line_feed
 from tillsight.streaming.feed_stream import (
     StreamTables,
     clean_lines_table,
     daily_demand_table,
+    newest_days,
     run_feed_stream,
+    write_days,
 )
 
 OUTCOME_REJECTED = "rejected"
@@ -141,6 +143,9 @@ def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
     )
 
 
+COMMIT_SCHEMA = "batch bigint, last_feed_seq bigint, stage string, days array<date>"
+
+
 def _bucket(col: str = "stock_code") -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(PANEL_BUCKETS)).cast("int")
 
@@ -149,25 +154,35 @@ LINES_STAGE = "lines"
 PANEL_STAGE = "panel"
 
 
+def _commits(spark: SparkSession, tables: FeedTables, stage: str) -> DataFrame:
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(tables.commits)
+    return commits.filter(F.col("stage") == stage)
+
+
 def _last_applied(spark: SparkSession, tables: FeedTables, stage: str) -> int | None:
-    try:
-        commits = spark.read.parquet(tables.commits)
-    except Exception:
+    if not path_exists(spark, tables.commits):
         return None
-    return commits.filter(F.col("stage") == stage).agg(F.max("last_feed_seq")).first()[0]
+    return _commits(spark, tables, stage).agg(F.max("last_feed_seq")).first()[0]
 
 
 def _record_commit(
-    spark: SparkSession, tables: FeedTables, batch: int, last_seq: int, stage: str
+    spark: SparkSession, tables: FeedTables, last_seq: int, stage: str, days: list | None = None
 ) -> None:
-    spark.createDataFrame(
-        [(batch, last_seq, stage)], "batch bigint, last_feed_seq bigint, stage string"
-    ).write.mode("append").parquet(tables.commits)
+    record = spark.createDataFrame([(last_seq, last_seq, stage, days or [])], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(tables.commits)
+
+
+def current_table(spark: SparkSession, tables: FeedTables, path: str) -> DataFrame:
+    """The transactions or product-day table at ``path`` as of the last commit."""
+    versions = _commits(spark, tables, LINES_STAGE).select(
+        "batch", F.explode("days").alias("date")
+    )
+    return newest_days(spark.read.parquet(path), versions).drop("batch")
 
 
 def _downstream_for_products(spark: SparkSession, tables: FeedTables, buckets: list[int]) -> None:
     """Recompute the panel and recommendations of the given product buckets."""
-    daily = spark.read.parquet(tables.product_daily).filter(_bucket().isin(buckets))
+    daily = current_table(spark, tables, tables.product_daily).filter(_bucket().isin(buckets))
     panel = features.daily_product_dataset(daily).withColumn("bucket", _bucket())
     panel = panel.checkpoint()
     _overwrite_partitions(panel, tables.panel, "bucket")
@@ -176,7 +191,7 @@ def _downstream_for_products(spark: SparkSession, tables: FeedTables, buckets: l
     ds = pricing.elasticity_dataset(fresh, eligible)
     coefficients = pricing.elasticity_coefficients(ds)
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
-    best = pricing.recommended_prices(pricing.revenue_curves(grid, coefficients), coefficients)
+    best = pricing.recommended_prices(pricing.revenue_curves(grid, coefficients))
     best = best.withColumn("bucket", _bucket()).checkpoint()
     # Buckets left without any eligible product must lose their old rows.
     filled = {r[0] for r in best.select("bucket").distinct().collect()}
@@ -187,53 +202,41 @@ def _downstream_for_products(spark: SparkSession, tables: FeedTables, buckets: l
         spark.createDataFrame([], best.drop("bucket").schema).write.mode("overwrite").parquet(path)
 
 
-def initialize(spark: SparkSession, export_raw: DataFrame, tables: FeedTables) -> None:
-    """Build every table from the export and record commit -1."""
-    scratch_dir(spark)
-    tx = cleaning.transactions_from_raw(export_raw)
-    tx.write.mode("overwrite").partitionBy("date").parquet(tables.transactions)
-    daily = features.product_daily(spark.read.parquet(tables.transactions))
-    daily.write.mode("overwrite").partitionBy("date").parquet(tables.product_daily)
-    _record_commit(spark, tables, 0, -1, LINES_STAGE)
-    _downstream_for_products(spark, tables, list(range(PANEL_BUCKETS)))
-    _record_commit(spark, tables, 0, -1, PANEL_STAGE)
+def _write_version(
+    spark: SparkSession, transactions: DataFrame, tables: FeedTables, last_seq: int
+) -> None:
+    """Write and commit a new version of all days in ``transactions``."""
+    write_days(transactions, tables.transactions, last_seq)
+    written = spark.read.schema(transactions.schema).parquet(
+        f"{tables.transactions}/batch={last_seq}"
+    )
+    write_days(features.product_daily(written), tables.product_daily, last_seq)
+    days = [r["date"] for r in written.select("date").distinct().collect()]
+    _record_commit(spark, tables, last_seq, LINES_STAGE, days)
 
 
 def apply_feed(
-    spark: SparkSession,
-    export_raw: DataFrame,
-    feed: DataFrame,
-    tables: FeedTables,
-    max_batches: int | None = None,
+    spark: SparkSession, export_raw: DataFrame, feed: DataFrame, tables: FeedTables
 ) -> int:
-    """Apply feed lines after the last commit, one arrival day per batch,
-    then refresh the panel and prices of the products they touched.
-
-    Each batch upserts the transactions and product-day partitions of the
-    days it touches and commits its last ``feed_seq``. The panel refresh,
-    the costly step, runs once for all buckets touched since the last panel
-    commit and commits separately, so a stop between the two is caught up on
-    the next call. Returns the number of batches applied; ``max_batches``
-    stops early, as a stop between commits would.
+    """Apply all feed lines after the last commit, then refresh the panel and
+    prices of the products they touched. Returns the last applied ``feed_seq``.
+
+    The first call builds the tables from the export and commits -1. Lines and
+    panel commit separately, so a stop between the two is caught up on the
+    next call.
     """
+    scratch_dir(spark)
     last = _last_applied(spark, tables, LINES_STAGE)
     if last is None:
-        initialize(spark, export_raw, tables)
         last = -1
+        _write_version(spark, cleaning.transactions_from_raw(export_raw), tables, last)
     pending = feed.filter(F.col("feed_seq") > F.lit(last))
-    arrival_days = pending.select(F.to_date("arrived_at").alias("day")).distinct()
-    days = [r["day"] for r in arrival_days.orderBy("day").collect()]
-    applied = 0
-    for day in days:
-        if max_batches is not None and applied >= max_batches:
-            break
-        batch = pending.filter(F.to_date("arrived_at") == F.lit(day))
-        last_seq = int(batch.agg(F.max("feed_seq")).first()[0])
-        _apply_batch(spark, batch, tables, batch_id=last_seq)
-        _record_commit(spark, tables, applied + 1, last_seq, LINES_STAGE)
-        applied += 1
+    newest = pending.agg(F.max("feed_seq")).first()[0]
+    if newest is not None:
+        last = newest
+        _apply_batch(spark, pending.filter(F.col("feed_seq") <= F.lit(last)), tables, last)
     _refresh_panel(spark, feed, tables)
-    return applied
+    return last
 
 
 def _refresh_panel(spark: SparkSession, feed: DataFrame, tables: FeedTables) -> None:
@@ -244,7 +247,7 @@ def _refresh_panel(spark: SparkSession, feed: DataFrame, tables: FeedTables) ->
         return
     if panel_seq is None:
         _downstream_for_products(spark, tables, list(range(PANEL_BUCKETS)))
-        _record_commit(spark, tables, 0, lines_seq, PANEL_STAGE)
+        _record_commit(spark, tables, lines_seq, PANEL_STAGE)
         return
     since = feed.filter(
         (F.col("feed_seq") > F.lit(panel_seq))
@@ -254,62 +257,54 @@ def _refresh_panel(spark: SparkSession, feed: DataFrame, tables: FeedTables) ->
     buckets = [r[0] for r in normalized.select(_bucket().alias("b")).distinct().collect()]
     if buckets:
         _downstream_for_products(spark, tables, sorted(buckets))
-    _record_commit(spark, tables, 0, lines_seq, PANEL_STAGE)
+    _record_commit(spark, tables, lines_seq, PANEL_STAGE)
 
 
-def _apply_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables, batch_id: int) -> None:
+def _apply_batch(spark: SparkSession, batch: DataFrame, tables: FeedTables, last_seq: int) -> None:
     normalized = cleaning.normalize_lines(batch, keep=["feed_seq", ORDER_COLUMN]).checkpoint()
     rejected = normalized.filter(F.col("reason").isNotNull()).select(
         "feed_seq", *LINE_KEY, "invoice_date_text", "reason"
     )
-    rejected.write.mode("overwrite").parquet(f"{tables.quarantine}/batch={batch_id}")
+    rejected.write.mode("overwrite").parquet(f"{tables.quarantine}/batch={last_seq}")
     new_lines = cleaning.clean_lines(normalized.drop("feed_seq"))
     days = [r["date"] for r in new_lines.select("date").distinct().collect()]
-    if not days:
-        return
-    old = spark.read.parquet(tables.transactions).filter(F.col("date").isin(days))
+    old = current_table(spark, tables, tables.transactions).filter(F.col("date").isin(days))
     merged = (
-        old.select(*TRANSACTION_COLUMNS, ORDER_COLUMN)
-        .unionByName(new_lines)
+        old.select(*LINE_KEY, ORDER_COLUMN)
+        .unionByName(new_lines.select(*LINE_KEY, ORDER_COLUMN))
         .groupBy(*LINE_KEY)
         .agg(F.min(ORDER_COLUMN).alias(ORDER_COLUMN))
     )
     merged = merged.withColumns(
         {"revenue": F.col("quantity") * F.col("unit_price"), "date": F.to_date("invoice_ts")}
-    ).checkpoint()
-    _overwrite_partitions(merged, tables.transactions, "date")
-    touched = spark.read.parquet(tables.transactions).filter(F.col("date").isin(days))
-    daily = features.product_daily(touched).checkpoint()
-    _overwrite_partitions(daily, tables.product_daily, "date")
+    )
+    _write_version(spark, merged, tables, last_seq)
+
 
+def _tables(spark: SparkSession, data_dir: str) -> FeedTables:
+    """The maintained tables of this export, with every feed line applied.
 
-def run_feed(spark: SparkSession, data_dir: str) -> FeedTables:
-    """Build the tables from the export and apply the whole feed."""
-    tables = FeedTables(new_run_dir(spark, "feed"))
+    The folder belongs to the export's present content. A call finds the
+    tables of earlier ones, in this application or a stopped one, and applies
+    what has arrived since.
+    """
+    root = resumable_run_dir(spark, "feed", f"{data_dir}/invoice_lines.parquet")
+    tables = FeedTables(root)
     export = export_jobs.export_lines(spark, data_dir)
     apply_feed(spark, export, feed_lines(spark, data_dir), tables)
     return tables
 
 
-# Tables per (application, data folder), so the reports of one run share it.
-_RUNS: dict[tuple[str, str], FeedTables] = {}
-
-
-def _tables(spark: SparkSession, data_dir: str) -> FeedTables:
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _RUNS:
-        _RUNS[key] = run_feed(spark, data_dir)
-    return _RUNS[key]
-
-
 def feed_merge_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transactions of export plus feed, maintained incrementally."""
-    return spark.read.parquet(_tables(spark, data_dir).transactions).select(*TRANSACTION_COLUMNS)
+    tables = _tables(spark, data_dir)
+    return current_table(spark, tables, tables.transactions).select(*TRANSACTION_COLUMNS)
 
 
 def feed_product_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product-days of export plus feed, upserted per touched day."""
-    return spark.read.parquet(_tables(spark, data_dir).product_daily).select(
+    tables = _tables(spark, data_dir)
+    return current_table(spark, tables, tables.product_daily).select(
         *features.PRODUCT_DAILY_COLUMNS
     )
 
@@ -350,20 +345,13 @@ def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.sales_summary(feed_merge_transactions(spark, data_dir))
 
 
-_STREAMS: dict[tuple[str, str], StreamTables] = {}
-
-
 def _stream_tables(spark: SparkSession, data_dir: str) -> StreamTables:
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _STREAMS:
-        scratch_dir(spark)
-        path = f"{data_dir}/line_feed.parquet"
-        tables = StreamTables(new_run_dir(spark, "feed_stream"))
-        run_feed_stream(
-            spark, data_dir, spark.read.parquet(path).schema, tables, "line_feed.parquet"
-        )
-        _STREAMS[key] = tables
-    return _STREAMS[key]
+    """Tables of the feed stream; a stopped stream goes on from its checkpoint."""
+    scratch_dir(spark)
+    path = f"{data_dir}/line_feed.parquet"
+    tables = StreamTables(resumable_run_dir(spark, "feed_stream", path))
+    run_feed_stream(spark, data_dir, spark.read.parquet(path).schema, tables, "line_feed.parquet")
+    return tables
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import forecast, profile
 from tillsight.plans import export_jobs
-from tillsight.session import materialize, new_run_dir
+from tillsight.session import input_version, materialize, new_run_dir
 
 PREDICTION_COLUMNS = ("date", "stock_code", "quantity", "unit_price")
 
@@ -96,18 +96,20 @@ def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*PREDICTION_COLUMNS, f"pred_{forecast.FOREST}")
 
 
-# Written backtest tables per (application, data folder): the forest fit is
+# Written backtest tables per (application, data folder, version of the export): the forest fit is
 # the costliest step of the analysis, and every report of one run reads the
 # same two tables instead of fitting again.
-_WRITTEN_BACKTESTS: dict[tuple[str, str], tuple[str, str]] = {}
+_WRITTEN_BACKTESTS: dict[tuple[str, str, str], tuple[str, str]] = {}
 
 
 def backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(ranked model results, test predictions of both models), both written.
 
-    Within one application a second call reads the tables the first wrote.
+    Within one application a second call reads the tables the first wrote,
+    unless the export has changed since.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
+    version = input_version(spark, f"{data_dir}/invoice_lines.parquet")
+    key = (spark.sparkContext.applicationId, data_dir, version)
     if key in _WRITTEN_BACKTESTS:
         results_path, predictions_path = _WRITTEN_BACKTESTS[key]
         return spark.read.parquet(results_path), spark.read.parquet(predictions_path)

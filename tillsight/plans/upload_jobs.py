@@ -84,7 +84,7 @@ def pricing_per_upload(ok: DataFrame, daily: DataFrame) -> DataFrame:
         pricing.price_bounds(ds, keys=KEYS), pricing.modal_scenario(ds, keys=KEYS), keys=KEYS
     )
     best = pricing.recommended_prices(
-        pricing.revenue_curves(grid, coefficients, keys=KEYS), coefficients, keys=KEYS
+        pricing.revenue_curves(grid, coefficients, keys=KEYS), keys=KEYS
     )
     joined = ok.select("upload_id").join(best, on="upload_id", how="left")
     return joined.select(

@@ -7,10 +7,17 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_CONF = "tillsight.output.dir"
 
 
+def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None
+    )
+
+
 def scratch_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
 
@@ -21,9 +28,7 @@ def scratch_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    configured = _configured_checkpoint_dir(spark)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError(
@@ -48,6 +53,34 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a store that cannot be read raises."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for the present content of a table: it changes with the path,
+    size or modification time of any of its files. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    mark = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.hex(F.coalesce(F.bit_xor(mark), F.lit(0)))).first()[0].lower()
+
+
+def resumable_run_dir(spark: SparkSession, name: str, input_path: str) -> str:
+    """The folder of the run of job ``name`` over the present content of a table.
+
+    Unlike ``new_run_dir``, a later application that shares the output or
+    checkpoint folder gets the same path, so it can go on where a stopped run
+    ended. New input content gets a new folder.
+    """
+    shared = spark.conf.get(OUTPUT_CONF, None) or _configured_checkpoint_dir(spark)
+    root = f"{shared.rstrip('/')}/tillsight-runs" if shared else output_root(spark)
+    return f"{root}/{name}-{input_version(spark, input_path)}"
+
+
 def materialize(df, name: str):
     """Write ``df`` as a Parquet table in the shared checkpoint folder and
     return it read back.

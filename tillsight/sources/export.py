@@ -27,6 +27,9 @@ _EMPTY_FIELD = "\u0000"
 
 ORDER_COLUMN = "line_order"
 
+# Metadata key of a column that the source does not have.
+ABSENT = "absent"
+
 
 # Decimal text with an optional exponent; casts alone also accept '5d' or '5f'.
 _NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
@@ -50,7 +53,8 @@ def conform_raw(df: DataFrame) -> DataFrame:
     """Strip header names, check required columns, cast to the raw schema.
 
     Raises ``ValueError`` naming every missing required column. Absent optional
-    columns are added as nulls; other extra columns pass through untouched.
+    columns are added as nulls and marked ``ABSENT`` in their metadata; other
+    extra columns pass through untouched.
     """
     renamed = df.toDF(*[c.strip() for c in df.columns])
     missing = [c for c in REQUIRED_COLUMNS if c not in renamed.columns]
@@ -60,7 +64,7 @@ def conform_raw(df: DataFrame) -> DataFrame:
     for name in RAW_COLUMNS:
         kind = RAW_TYPES[name]
         if name not in renamed.columns:
-            out[name] = F.lit(None).cast(kind)
+            out[name] = F.lit(None).cast(kind).alias(name, metadata={ABSENT: True})
         elif kind == "string":
             out[name] = F.col(name).cast("string")
         else:
