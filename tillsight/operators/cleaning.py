@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULTS, LINE_KEY, TRANSACTION_COLUMNS
@@ -31,6 +31,8 @@ REASON_MISSING = "missing"
 REASON_NOT_POSITIVE = "not_positive"
 REASON_CANCELLATION = "cancellation"
 REASON_DUPLICATE = "duplicate"
+# Copies of one line that are written out together.
+COPIES_AT_ONCE = 10_000
 
 
 def _has(raw: DataFrame, present: Mapping[str, Column] | None, name: str) -> Column:
@@ -142,31 +144,39 @@ def rejected_lines(
 ) -> DataFrame:
     """Every raw line cleaning removes, with the first rule that removed it.
 
-    Rule rejects come straight from the normalised rows. Duplicates are the
-    copies that are not the earliest of their line: the lines are joined to
-    the earliest order of each line that has more than one copy, a table that
-    is small when repeats are rare, so adaptive execution can broadcast it.
-    A hot group of copies is one skewed join key, which adaptive execution
-    splits when the join shuffles.
+    Rule rejects come straight from the normalised rows. Valid lines are
+    counted per line and raw date text; one copy comes off the text that was
+    stored first, and the others are written out again as duplicates. Copies
+    are thus counted before the shuffle and never meet in one task. A large
+    count is cut into pieces that are dealt out before they are expanded.
     """
-    columns = [*keys, *LINE_KEY, "invoice_date_text", "reason"]
-    by_rule = normalized.filter(F.col("reason").isNotNull()).select(*columns)
-    valid = normalized.filter(F.col("reason").isNull())
     group = [*keys, *LINE_KEY]
-    earliest = (
-        valid.groupBy(*group)
-        .agg(F.min(order).alias("_kept"), F.count(F.lit(1)).alias("_copies"))
-        .filter(F.col("_copies") > 1)
-    )
-    earliest = earliest.select(*[F.col(c).alias(f"_k_{c}") for c in group], "_kept")
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in group]
-    copies = (
-        valid.join(earliest, on=cond, how="inner")
-        .filter(F.col(order) != F.col("_kept"))
-        .select(*group, "invoice_date_text")
-        .withColumn("reason", F.lit(REASON_DUPLICATE))
-    )
-    return by_rule.unionByName(copies)
+    columns = [*group, "invoice_date_text", "reason"]
+    by_rule = normalized.filter(F.col("reason").isNotNull()).select(*columns)
+    # A line has as many raw date texts as there are ways to write its time.
+    texts = (
+        normalized.filter(F.col("reason").isNull())
+        .groupBy(*group, "invoice_date_text")
+        .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_copies"))
+    )
+    earliest = F.row_number().over(Window.partitionBy(*group).orderBy("_first")) == 1
+    surplus = texts.withColumn("_copies", F.col("_copies") - earliest.cast("int"))
+    last = F.floor((F.col("_copies") - 1) / COPIES_AT_ONCE)
+    pieces = (
+        surplus.filter(F.col("_copies") > 0)
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+        .repartition(*group, "_piece")
+    )
+    in_piece = F.least(
+        F.lit(COPIES_AT_ONCE).cast("bigint"), F.col("_copies") - F.col("_piece") * COPIES_AT_ONCE
+    )
+    copies = pieces.select(
+        *group,
+        "invoice_date_text",
+        F.lit(REASON_DUPLICATE).alias("reason"),
+        F.explode(F.array_repeat(F.lit(0), in_piece.cast("int"))).alias("_copy"),
+    )
+    return by_rule.unionByName(copies.drop("_copy"))
 
 
 def cleaning_counts(raw: DataFrame, transactions: DataFrame) -> DataFrame:

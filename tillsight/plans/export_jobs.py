@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.config import TRANSACTION_COLUMNS
+from tillsight.config import OPTIONAL_COLUMNS, TRANSACTION_COLUMNS
 from tillsight.operators import cleaning, features, pricing, profile
 from tillsight.session import new_run_dir
 from tillsight.sources.export import ORDER_COLUMN, read_invoice_lines
@@ -163,6 +163,20 @@ def daily_product_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minimal_export_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel from the four required columns alone, as if the export had no
+    others: nothing counts as a cancellation, and codes stand in for texts."""
+    path = f"{data_dir}/invoice_lines.parquet"
+    lines = cleaning.transactions_from_raw(read_invoice_lines(spark, path, OPTIONAL_COLUMNS))
+    dataset = features.daily_product_dataset(features.product_daily(lines))
+    return dataset.select(*features.PANEL_COLUMNS)
+
+
+def product_daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product-days with the days without sales filled in, and lags of both kinds."""
+    return features.sales_calendar(product_daily_table(spark, data_dir))
+
+
 def product_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales days per product before and after the warm-up drop."""
     return features.product_sales_days(product_daily_table(spark, data_dir))

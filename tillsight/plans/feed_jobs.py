@@ -73,14 +73,20 @@ def _same_line(left: DataFrame, right: DataFrame, prefix: str) -> list:
 
 
 def delivery_report(export_raw: DataFrame, feed: DataFrame) -> DataFrame:
-    """Outcome of every feed row: rejected, in_export, repeat or new."""
+    """Outcome of every feed row: rejected, in_export, repeat or new.
+
+    The export is first cut down to the lines that the feed holds too.
+    """
     normalized = cleaning.normalize_lines(feed, keep=["feed_seq", "arrived_at"])
-    exported = cleaning.clean_lines(
-        cleaning.normalize_lines(export_raw, keep=[ORDER_COLUMN]), order=None
-    ).select(*[F.col(c).alias(f"_e_{c}") for c in LINE_KEY]).withColumn("_in_export", F.lit(True))
     valid = normalized.filter(F.col("reason").isNull())
     first = valid.groupBy(*LINE_KEY).agg(F.min("feed_seq").alias("_first"))
     first = first.select(*[F.col(c).alias(f"_f_{c}") for c in LINE_KEY], "_first")
+    sold = cleaning.normalize_lines(export_raw).filter(F.col("reason").isNull()).select(*LINE_KEY)
+    exported = (
+        sold.join(first, on=_same_line(sold, first, "_f_"), how="left_semi")
+        .distinct()
+        .select(*[F.col(c).alias(f"_e_{c}") for c in LINE_KEY], F.lit(True).alias("_in_export"))
+    )
     flagged = (
         valid.join(exported, on=_same_line(valid, exported, "_e_"), how="left")
         .join(first, on=_same_line(valid, first, "_f_"), how="inner")

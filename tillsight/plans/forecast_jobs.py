@@ -139,6 +139,11 @@ def forecast_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(spark, data_dir)[1]
 
 
+def forecast_predictions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first fifteen test rows with both models' forecasts, by day and code."""
+    return forecast_predictions(spark, data_dir).orderBy("date", "stock_code").limit(15)
+
+
 def actual_vs_predicted_table(results: DataFrame, predictions: DataFrame) -> DataFrame:
     """Actual and predicted test demand of the rank-1 model, with the common
     axis limit (largest actual or predicted value)."""

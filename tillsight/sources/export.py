@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,10 +96,16 @@ def with_stored_order(df: DataFrame) -> DataFrame:
     )
 
 
-def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw export lines from Parquet, conformed, with their stored order."""
+def read_invoice_lines(
+    spark: SparkSession, path: str, without: Sequence[str] = ()
+) -> DataFrame:
+    """Raw export lines from Parquet, conformed, with their stored order.
+
+    Columns named in ``without`` are treated as absent.
+    """
     raw = spark.read.parquet(path)
-    return with_stored_order(conform_raw(raw)).select(*RAW_COLUMNS, ORDER_COLUMN)
+    kept = raw.drop(*[c for c in raw.columns if c.strip() in without])
+    return with_stored_order(conform_raw(kept)).select(*RAW_COLUMNS, ORDER_COLUMN)
 
 
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
