@@ -117,6 +117,19 @@ def test_quality_measures(docs):
         assert row.kept == (not row.base_failed and "|" not in text)
 
 
+def test_boilerplate_fails_a_line_only_as_a_large_share_of_it(spark):
+    article = f"{_prose(7, 60)} the privacy policy and the terms of use {_prose(8, 60)}"
+    furniture = [
+        "All rights reserved.",
+        "Copyright 2021 The Example Trading Company Limited, London. All rights reserved.",
+        "Privacy Policy - Terms of Use - Cookie Policy",
+        "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor incididunt",
+    ]
+    rows = [(0, article), (1, "\n".join([article, *furniture]))]
+    scored = quality_rules.score_quality(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [(r.kept, r.clean_text) for r in scored.collect()] == [(True, article)] * 2
+
+
 def test_shared_lines(docs):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))

@@ -18,8 +18,10 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_LOST_PERCENT = 50
+BOILERPLATE_PERCENT = 33
 
-# Phrases of site furniture; a line that holds one of them is not prose.
+# Phrases of site furniture. A line that they make up much of is not prose; a
+# long line that mentions one of them is.
 BOILERPLATE = (
     "all rights reserved",
     "accept cookies",
@@ -31,6 +33,16 @@ BOILERPLATE = (
     "subscribe to our newsletter",
     "lorem ipsum",
 )
+# What belongs to a phrase: the notice before "all rights reserved", and the
+# other words of placeholder text.
+COPYRIGHT_NOTICE = r"(?:copyright|\(c\)|\u00a9).{0,80}?all rights reserved"
+PLACEHOLDER = (
+    "lorem ipsum dolor sit amet consectetur adipiscing adipisicing elit sed do eiusmod tempor "
+    "incididunt ut labore et dolore magna aliqua enim ad minim veniam quis nostrud exercitation "
+    "ullamco laboris nisi aliquip ex ea commodo consequat duis aute irure in reprehenderit "
+    "voluptate velit esse cillum eu fugiat nulla pariatur excepteur sint occaecat cupidatat non "
+    "proident sunt culpa qui officia deserunt mollit anim id est laborum"
+).split()
 
 
 def _joined_hashes(hashes: Column, distance: int) -> Column:
@@ -95,14 +107,26 @@ def _symbols(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[{SYMBOLS}]"))
 
 
+def _mostly_boilerplate(line: Column) -> Column:
+    """Whether site furniture makes up a large share of a line."""
+
+    def share(words: str) -> Column:
+        rest = F.regexp_replace(line, F.lit(f"(?i){words}"), F.lit(""))
+        lost = F.char_length(line) - F.char_length(rest)
+        return 100 * lost >= BOILERPLATE_PERCENT * F.char_length(F.btrim(line, F.lit(WHITE_SPACE)))
+
+    phrases = share("|".join((COPYRIGHT_NOTICE, *BOILERPLATE)))
+    placeholder = line.rlike("(?i)lorem ipsum") & share(rf"\b(?:{'|'.join(PLACEHOLDER)})\b")
+    return line.rlike("(?i)" + "|".join(BOILERPLATE)) & (phrases | placeholder)
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, symbol clutter, shouting or boilerplate."""
     navigation = F.regexp_count(line, F.lit(r"\|")) >= 3
     clutter = _symbols(line) * 10 > F.char_length(line)
     marks = F.regexp_count(line, F.lit("!"))
     shouting = (marks >= 6) & (marks * 20 > F.char_length(line))
-    boilerplate = line.rlike("(?i)" + "|".join(BOILERPLATE))
-    return navigation | clutter | shouting | boilerplate
+    return navigation | clutter | shouting | _mostly_boilerplate(line)
 
 
 def _line_measures(lines: Column) -> Column:
