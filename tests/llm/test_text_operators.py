@@ -246,6 +246,21 @@ def test_field_adds_spans_in_other_forms_and_leaves_plain_numbers(spark):
     assert spans == [("phone", 5, 19)]
 
 
+@pytest.mark.parametrize("distance", range(0, 120, 7))
+def test_field_sees_whole_spans_far_from_other_numbers(distance):
+    # Weights made up for the test: ten digits in the usual groups are a phone number.
+    field = personal_data.SpanField({("phone", "groups 3-3-4"): 9.0})
+    words = ("plain words follow here " * 6)[:distance]
+    text = f"In 1998 {words} 555-123-4567 was the number"
+    start = text.index("555")
+    assert personal_data.all_spans(text, field)[1] == [("phone", start, start + 12)]
+
+
+def test_stretches_of_long_words_take_linear_time():
+    field = personal_data.SpanField({})
+    assert personal_data.all_spans("x" * 300_000 + " " + "y" * 300_000, field) == ([], [])
+
+
 def test_mixture_follows_weights_and_makes_up_shortages(spark):
     rows = [(k, "w " * 10, "en" if k < 600 else "fr", f"s{k % 3}") for k in range(700)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")

@@ -35,10 +35,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Stretches that the field looks at: atoms with digits and what may join them.
-_STRETCH = re.compile(r"[+(]?\w*[0-9][\w\x20().+/-]{0,80}")
 _ATOM = re.compile(r"[0-9]+|[^\W0-9]+|\s|.", re.DOTALL)
 MAX_ATOMS = 12
+# Stretches that the field looks at: atoms with digits and what may join them. One
+# ends only where the next digit is too many atoms away for a span to reach it.
+_STRETCH = re.compile(
+    r"[+(]?(?<!\w)[^\W\d]*+\d++"
+    rf"(?:(?:[^\W\d]++|[\x20().+/-]){{0,{MAX_ATOMS}}}+\d++)*+\w*"
+)
 FIELD_KINDS = ("ip", "card", "phone")
 TRAINING_STRETCHES = 600
 EPOCHS = 12
@@ -115,9 +119,9 @@ class SpanField:
         return ends, [
             (i, j, span_features(text, ends[i], ends[j]))
             for i in range(len(ends) - 1)
-            if text[ends[i]] in "+(" or text[ends[i]].isdigit()
+            if text[ends[i]] in "+(" or text[ends[i]].isdecimal()
             for j in range(i + 1, min(i + MAX_ATOMS, len(ends) - 1) + 1)
-            if text[ends[j] - 1].isdigit() and ends[j] - ends[i] >= 7
+            if text[ends[j] - 1].isdecimal() and ends[j] - ends[i] >= 7
         ]
 
     def score(self, kind: str, features: list[str]) -> float:
