@@ -283,12 +283,33 @@ def test_language_model_beats_word_frequencies(spark):
 
 
 def test_class_probabilities_sum_to_one():
-    weights = np.random.default_rng(1).normal(
-        size=(language_model.FEATURES, language_model.CLASSES)
-    )
-    features = language_model.features_of(language_model.tokens_of(pa.array(["a b c d", None, ""])))
-    odds = language_model.class_log_odds(weights, features)
-    assert features.shape[1] == 7 and np.allclose(np.exp(odds).sum(axis=1), 1)
+    tokens = language_model.tokens_of(pa.array(["a b c d", None, ""]))
+    own = language_model.PartFeatures.of(tokens, 3)
+    weights = np.random.default_rng(1).normal(size=(len(own.distinct), language_model.CLASSES))
+    odds = language_model.class_log_odds(weights, own.numbers)
+    assert own.numbers.shape[1] == 7 and np.allclose(np.exp(odds).sum(axis=1), 1)
+
+
+def test_contexts_have_features_of_their_own():
+    words = " ".join(f"w{k}" for k in range(50_000))
+    features = language_model.features_of(language_model.tokens_of(pa.array([words])))
+    assert all(len(np.unique(kind)) == 50_001 - late for kind, late in zip(features, (0, 0, 1, 2)))
+
+
+def test_feature_weights_are_means_by_how_often_parts_saw_them():
+    def packed(*columns):
+        kinds = (np.uint64, np.uint8, np.int32, np.float32)
+        return [np.array(c, kind).tobytes() for c, kind in zip(columns, kinds)]
+
+    names = ["features", "classes", "seen", "weights"]
+    parts = [packed([5, 7], [1, 0], [3, 2], [1, 4]), packed([7, 7, 9], [1, 2, 0], [6, 6, 1], [8, 2, 3])]
+    moved = pa.table({"bucket": [0, 0], **{n: [p[k] for p in parts] for k, n in enumerate(names)}})
+    old = [np.array([5, 6], np.uint64).tobytes(), bytes([1, 3]), np.array([9, 9], "f4").tobytes()]
+    before = pa.table({"bucket": [0], **{n: [v] for n, v in zip(["features", "classes", "weights"], old)}})
+    (row,) = language_model.average_weights(moved, before).to_pylist()
+    assert np.frombuffer(row["features"], np.uint64).tolist() == [5, 6, 7, 7, 7, 9]
+    assert list(row["classes"]) == [1, 3, 0, 1, 2, 0]
+    assert np.frombuffer(row["weights"], np.float32).tolist() == [1, 9, 1, 6, 1.5, 3]
 
 
 def test_empty_tables_give_empty_results(spark, empty, tmp_path):

@@ -1,17 +1,20 @@
-"""Hashed maximum-entropy language model with class-factored softmax.
+"""Maximum-entropy language model with class-factored softmax.
 
 The probability of a token is that of its class given the tokens before it,
 times that of the token within its class. The first factor is a softmax over
-weights of hashed features: the last token, the last two together, and the
+weights of features: the last token, the last two together, and the
 second and third last on their own (skips). The second is the token's share of
 its class in the training texts. Classes are found from which word endings
 follow which.
 
-Weights are trained by distributed gradient steps: every task starts from the
-same weights, follows the gradient over its own texts, and the results are
-averaged by how often each feature was seen. Nothing that grows with the
-corpus reaches the driver; counts of rare tokens are joined, and only the most
-frequent ones, up to a fixed number, are sent to all tasks.
+Every feature has its own weights, one for each class that followed it in the
+training texts. They are kept in a table that grows with the corpus. Texts are
+dealt to parts; each part asks the table for the weights of its own features,
+follows the gradient over its texts, and the results are averaged by how often
+each feature was seen. The table is cut into buckets by feature, and what parts
+and buckets exchange is packed into arrays. Nothing that grows with the corpus
+reaches the driver; counts of rare tokens are joined, and only the most frequent
+ones, up to a fixed number, are sent to all tasks.
 """
 
 from __future__ import annotations
@@ -33,10 +36,12 @@ from tillsight.session import materialize
 
 CLASSES = 32
 ENDINGS = 1024
-FEATURES = 1 << 14
 ROUNDS = 3
 RATE = 0.3
 BATCH = 1 << 15
+# Texts are dealt to parts, and features to buckets, of about this many tokens.
+PART_TOKENS = 1 << 19
+BUCKET_TOKENS = 1 << 21
 # At most this many tokens are frequent, and their counts known to every task.
 FREQUENT = 1 << 18
 FOLDS = 7
@@ -77,7 +82,7 @@ def tokens_of(texts: pa.Array) -> Tokens:
 
 
 def features_of(tokens: Tokens) -> np.ndarray:
-    """Feature numbers of every token's context, one row per kind."""
+    """Hashes of the features of every token's context, one row per kind."""
     place = tokens.place
     last = []
     for distance in (1, 2, 3):
@@ -87,10 +92,10 @@ def features_of(tokens: Tokens) -> np.ndarray:
     one, two, three = last
     kinds = (one, one * np.uint64(0x9E3779B97F4A7C15) + two, two, three)
     mixed = [
-        ((k ^ np.uint64(number)) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(50)
+        (k ^ (k >> np.uint64(32)) ^ np.uint64(number << 60)) * np.uint64(0xD6E8FEB86659FD93)
         for number, k in enumerate(kinds)
     ]
-    return np.stack(mixed).astype(np.int64)
+    return np.stack(mixed)
 
 
 def class_log_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -104,9 +109,16 @@ def class_log_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
 
 
 def follow_gradient(
-    weights: np.ndarray, pace: np.ndarray, features: np.ndarray, classes: np.ndarray
+    weights: np.ndarray,
+    pace: np.ndarray,
+    followed: np.ndarray,
+    features: np.ndarray,
+    classes: np.ndarray,
 ) -> None:
-    """One step on a batch of tokens; ``pace`` slows features that moved far already."""
+    """One step on a batch of tokens; ``pace`` slows features that moved far already.
+
+    Only weights of classes that ``followed`` a feature move.
+    """
     slope = np.exp(class_log_odds(weights, features))
     slope[np.arange(len(classes)), classes] -= 1
     for kind in features:
@@ -114,7 +126,7 @@ def follow_gradient(
         rows, first = np.unique(kind[order], return_index=True)
         total = np.add.reduceat(slope[order], first, axis=0)
         pace[rows] += np.square(total).mean(axis=1)
-        weights[rows] -= RATE * total / np.sqrt(pace[rows])[:, None]
+        weights[rows] -= followed[rows] * (RATE * total / np.sqrt(pace[rows])[:, None])
 
 
 def group_endings(follows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -166,47 +178,178 @@ def _counted(token: np.ndarray, ending: np.ndarray, count: np.ndarray) -> pa.Rec
     return pa.record_batch(arrays, ["token", "ending", "n"])
 
 
-def _trainer(weights, classes):
-    """Function that trains on a task's texts and returns the weights it moved."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = weights.value.copy()
-        pace = np.ones(FEATURES, np.float32)
-        seen = np.zeros(FEATURES, np.int64)
-        for part in slices(batches):
-            tokens = tokens_of(part["text"])
-            features, target = features_of(tokens), classes.value[tokens.endings]
-            seen += np.bincount(features.ravel(), minlength=FEATURES)
-            for start in range(0, len(target), BATCH):
-                batch = slice(start, start + BATCH)
-                follow_gradient(own, pace, features[:, batch], target[batch])
-        rows = np.flatnonzero(seen)
-        columns = [pa.array(own[rows, k] * seen[rows].astype(np.float64)) for k in range(CLASSES)]
-        yield pa.record_batch(
-            [pa.array(rows), pa.array(seen[rows]), *columns],
-            ["feature", "n", *(f"w{k}" for k in range(CLASSES))],
+@dataclass
+class PartFeatures:
+    """The distinct features of a part's tokens in order, and where each bucket's start."""
+
+    distinct: np.ndarray
+    numbers: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: Tokens, buckets: int) -> PartFeatures:
+        features = features_of(tokens)
+        distinct, numbers = np.unique(features, return_inverse=True)
+        # Buckets are ranges of hashes, so each is a slice of the ordered features.
+        bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+        starts = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+        return cls(distinct, numbers.reshape(features.shape), starts)
+
+    def weights(self, replies: pa.Table) -> np.ndarray:
+        """One row of weights per distinct feature; unknown ones are 0."""
+        found = np.zeros((len(self.distinct), CLASSES), np.float32)
+        for row in replies.to_pylist():
+            at = np.frombuffer(row["places"], np.int32) + self.starts[row["bucket"]]
+            found[at, np.frombuffer(row["classes"], np.uint8)] = np.frombuffer(
+                row["weights"], np.float32
+            )
+        return found
+
+
+REQUESTS = "part long, bucket int, features binary"
+REPLIES = "part long, bucket int, places binary, classes binary, weights binary"
+MOVED = "bucket int, features binary, classes binary, seen binary, weights binary"
+WEIGHTS = "bucket int, features binary, classes binary, weights binary"
+
+
+def _table(rows: list[dict], columns: str) -> pa.Table:
+    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    fields = [c.split() for c in columns.split(", ")]
+    return pa.Table.from_pylist(rows, pa.schema([(name, types[kind]) for name, kind in fields]))
+
+
+def _tokens_in(texts: pa.Table) -> Tokens:
+    return tokens_of(texts["text"].combine_chunks())
+
+
+def _weights_for(texts: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
+    """The table's weights of every part's features."""
+
+    def ask(texts: pa.Table) -> pa.Table:
+        own = PartFeatures.of(_tokens_in(texts), buckets)
+        part = texts["part"][0].as_py()
+        cuts = enumerate(zip(own.starts, own.starts[1:]))
+        return _table(
+            [
+                {"part": part, "bucket": bucket, "features": own.distinct[start:end].tobytes()}
+                for bucket, (start, end) in cuts
+                if end > start
+            ],
+            REQUESTS,
         )
 
+    def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
+        replies = []
+        for known in table.to_pylist():
+            features = np.frombuffer(known["features"], np.uint64)
+            classes = np.frombuffer(known["classes"], np.uint8)
+            weights = np.frombuffer(known["weights"], np.float32)
+            for request in requests.to_pylist():
+                wanted = np.frombuffer(request["features"], np.uint64)
+                first = np.searchsorted(features, wanted)
+                count = np.searchsorted(features, wanted, side="right") - first
+                places = np.repeat(np.arange(len(wanted), dtype=np.int32), count)
+                at = np.arange(len(places)) + np.repeat(first - np.cumsum(count) + count, count)
+                replies.append(
+                    {
+                        "part": request["part"],
+                        "bucket": request["bucket"],
+                        "places": places.tobytes(),
+                        "classes": classes[at].tobytes(),
+                        "weights": weights[at].tobytes(),
+                    }
+                )
+        return _table(replies, REPLIES)
+
+    requests = texts.select("part", "text").groupBy("part").applyInArrow(ask, REQUESTS)
+    return requests.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, REPLIES)
+
+
+def _trainer(classes, buckets: int):
+    """Function that trains on a part's texts and returns the weights it moved."""
+
+    def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
+        if not texts.num_rows:
+            return _table([], MOVED)
+        tokens = _tokens_in(texts)
+        own, target = PartFeatures.of(tokens, buckets), classes.value[tokens.endings]
+        weights = own.weights(replies)
+        followed = weights != 0
+        for kind in own.numbers:
+            followed[kind, target] = True
+        pace = np.ones(len(weights), np.float32)
+        for start in range(0, len(target), BATCH):
+            batch = slice(start, start + BATCH)
+            follow_gradient(weights, pace, followed, own.numbers[:, batch], target[batch])
+        seen = np.bincount(own.numbers.ravel(), minlength=len(weights)).astype(np.int32)
+        feature, number = np.nonzero(followed)
+        cuts = np.searchsorted(feature, own.starts)
+        moved = []
+        for bucket, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            if end > start:
+                rows, columns = feature[start:end], number[start:end]
+                moved.append(
+                    {
+                        "bucket": bucket,
+                        "features": own.distinct[rows].tobytes(),
+                        "classes": columns.astype(np.uint8).tobytes(),
+                        "seen": seen[rows].tobytes(),
+                        "weights": weights[rows, columns].tobytes(),
+                    }
+                )
+        return _table(moved, MOVED)
+
     return run
 
 
-def train_weights(texts: DataFrame, classes: np.ndarray) -> np.ndarray:
+def average_weights(moved: pa.Table, before: pa.Table) -> pa.Table:
+    """A bucket's weights: means over the parts that saw a feature, by how often
+    they did, and the weights from ``before`` of features that none saw."""
+
+    def joined(table: pa.Table, column: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(table[column].to_pylist()), kind)
+
+    bucket = (moved if moved.num_rows else before)["bucket"][0].as_py()
+    features, classes = joined(moved, "features", np.uint64), joined(moved, "classes", np.uint8)
+    seen, weights = joined(moved, "seen", np.int32), joined(moved, "weights", np.float32)
+    # A part's entries of a feature follow each other; the first stands for the part.
+    first = np.ones(len(features), bool)
+    first[1:] = features[1:] != features[:-1]
+    sizes = [len(c) for c in moved["classes"].to_pylist()]
+    first[np.cumsum([0, *sizes])[:-1]] = True
+    distinct, number = np.unique(features, return_inverse=True)
+    total = np.bincount(number[first], seen[first], len(distinct))
+    pairs, place = np.unique(number * CLASSES + classes, return_inverse=True)
+    mean = np.bincount(place, weights * seen.astype(float), len(pairs)) / total[pairs // CLASSES]
+
+    old = joined(before, "features", np.uint64)
+    unseen = ~np.isin(old, distinct)
+    features = np.concatenate([distinct[pairs // CLASSES], old[unseen]])
+    classes = np.concatenate([pairs % CLASSES, joined(before, "classes", np.uint8)[unseen]])
+    weights = np.concatenate([mean, joined(before, "weights", np.float32)[unseen]])
+    order = np.argsort(features, kind="stable")
+    row = {
+        "bucket": bucket,
+        "features": features[order].tobytes(),
+        "classes": classes[order].astype(np.uint8).tobytes(),
+        "weights": weights[order].astype(np.float32).tobytes(),
+    }
+    return _table([row], WEIGHTS)
+
+
+def train_weights(texts: DataFrame, classes: np.ndarray, buckets: int) -> DataFrame:
     """Weights after ``ROUNDS`` averaged steps, each over its share of all texts."""
-    context = texts.sparkSession.sparkContext
-    weights = np.zeros((FEATURES, CLASSES), np.float32)
-    shared_classes = context.broadcast(classes)
-    names = [f"w{k}" for k in range(CLASSES)]
-    schema = "feature long, n long, " + ", ".join(f"{name} double" for name in names)
+    spark = texts.sparkSession
+    train = _trainer(spark.sparkContext.broadcast(classes), buckets)
+    table = spark.createDataFrame([], WEIGHTS)
     for number in range(ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number)
-        moved = share.select("text").mapInArrow(
-            _trainer(context.broadcast(weights), shared_classes), schema
-        )
-        mean = moved.groupBy("feature").agg(*[(F.sum(c) / F.sum("n")).alias(c) for c in names])
-        table = mean.toPandas()
-        weights = weights.copy()
-        weights[table["feature"].to_numpy(np.int64)] = table[names].to_numpy(np.float32)
-    return weights
+        share = share.select("part", "text")
+        replies = _weights_for(share, table, buckets)
+        moved = share.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(train, MOVED)
+        table = moved.groupBy("bucket").cogroup(table.groupBy("bucket"))
+        table = materialize(table.applyInArrow(average_weights, WEIGHTS), "feature-weights")
+    return table
 
 
 def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -252,52 +395,61 @@ def score_texts(docs: DataFrame) -> DataFrame:
     tokens[per_ending["ending"].to_numpy(np.int64)] = per_ending["n"]
     kinds[per_ending["ending"].to_numpy(np.int64)] = per_ending["v"]
     classes = group_endings(follows.reshape(ENDINGS, ENDINGS), tokens.astype(float))
-    weights = train_weights(training, classes)
     in_class = np.bincount(classes, tokens + kinds, CLASSES) + 1
     n_train, n_kinds = int(tokens.sum()), int(kinds.sum())
+    buckets = n_train // BUCKET_TOKENS + 1
+
+    def dealt(texts: DataFrame, parts: int) -> DataFrame:
+        return texts.withColumn("part", F.pmod(F.xxhash64("text", "doc_id"), F.lit(parts)).cast("long"))
+
+    # A round trains on its share of the texts only, so its parts are fewer.
+    parts = n_train // PART_TOKENS + 1
+    weights = train_weights(dealt(training, parts // ROUNDS + 1), classes, buckets)
+    texts = dealt(texts, parts * FOLDS // (FOLDS - 1) + 1)
 
     context = docs.sparkSession.sparkContext
-    model = context.broadcast((weights, classes, np.log10(in_class), *_frequent(counts)))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, classes, class_size, known, known_counts = model.value
-        for part in slices(batches):
-            tokens = tokens_of(part["text"])
-            features, target = features_of(tokens), classes[tokens.endings]
-            scores = np.empty(len(target))
-            for start in range(0, len(target), BATCH):
-                batch = slice(start, start + BATCH)
-                odds = class_log_odds(weights, features[:, batch])
-                scores[batch] = odds[np.arange(len(odds)), target[batch]]
-            scores = scores / np.log(10) - class_size[target]
-            if len(known):
-                at = np.minimum(np.searchsorted(known, tokens.hashes), len(known) - 1)
-                found = known[at] == tokens.hashes
-                log_counts = np.where(found, np.log10(known_counts[at] + 1), 0.0)
-            else:
-                found, log_counts = np.zeros(len(target), bool), np.zeros(len(target))
-            first = tokens.starts[:-1]
-            rare_ends = np.concatenate([[0], np.cumsum(~found)])[tokens.starts]
-            yield pa.record_batch(
-                [
-                    part["doc_id"],
-                    part["held_out"],
-                    pa.array(np.diff(tokens.starts)),
-                    pa.array(np.add.reduceat(found.astype(np.int64), first)),
-                    pa.array(np.add.reduceat(log_counts, first)),
-                    pa.array(np.add.reduceat(scores, first)),
-                    pa.ListArray.from_arrays(
-                        pa.array(rare_ends.astype(np.int32)), pa.array(tokens.hashes[~found])
-                    ),
-                ],
-                ["doc_id", "held_out", "n_tokens", "n_frequent", "log_counts", "class_score", "rare"],
-            )
+    model = context.broadcast((classes, np.log10(in_class), *_frequent(counts)))
+
+    def run(part: pa.Table, replies: pa.Table) -> pa.Table:
+        classes, class_size, known, known_counts = model.value
+        tokens = _tokens_in(part)
+        own, target = PartFeatures.of(tokens, buckets), classes[tokens.endings]
+        weights = own.weights(replies)
+        scores = np.empty(len(target))
+        for start in range(0, len(target), BATCH):
+            batch = slice(start, start + BATCH)
+            odds = class_log_odds(weights, own.numbers[:, batch])
+            scores[batch] = odds[np.arange(len(odds)), target[batch]]
+        scores = scores / np.log(10) - class_size[target]
+        if len(known):
+            at = np.minimum(np.searchsorted(known, tokens.hashes), len(known) - 1)
+            found = known[at] == tokens.hashes
+            log_counts = np.where(found, np.log10(known_counts[at] + 1), 0.0)
+        else:
+            found, log_counts = np.zeros(len(target), bool), np.zeros(len(target))
+        first = tokens.starts[:-1]
+        rare_ends = np.concatenate([[0], np.cumsum(~found)])[tokens.starts]
+        return pa.table(
+            {
+                "doc_id": part["doc_id"],
+                "held_out": part["held_out"],
+                "n_tokens": np.diff(tokens.starts),
+                "n_frequent": np.add.reduceat(found.astype(np.int64), first),
+                "log_counts": np.add.reduceat(log_counts, first),
+                "class_score": np.add.reduceat(scores, first),
+                "rare": pa.ListArray.from_arrays(
+                    pa.array(rare_ends.astype(np.int32)), pa.array(tokens.hashes[~found])
+                ),
+            }
+        )
 
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_counts double, "
         "class_score double, rare array<long>"
     )
-    scored = texts.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id())
+    replies = _weights_for(texts, weights, buckets)
+    scored = texts.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(run, schema)
+    scored = scored.withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored, "scored-texts")
     rare = (
         scored.select("row", F.explode("rare").alias("token"))
