@@ -282,11 +282,19 @@ def test_language_model_beats_word_frequencies(spark):
     assert scored["score"].sum() > 0.9 * scored["base_score"].sum()
 
 
+def test_context_favours_one_token_over_others_of_its_class(spark):
+    cycle = [f"{a}{b}ing" for a in "bdgklmnp" for b in "aeiou"]
+    rows = [(k, " ".join((cycle * 3)[k % 40 : k % 40 + 60])) for k in range(300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = language_model.score_texts(table).where("held_out").toPandas()
+    assert scored["score"].sum() > 0.7 * scored["base_score"].sum()
+
+
 def test_class_probabilities_sum_to_one():
     tokens = language_model.tokens_of(pa.array(["a b c d", None, ""]))
-    own = language_model.PartFeatures.of(tokens, 3)
+    own = language_model.PartFeatures.of(language_model.features_of(tokens), 3)
     weights = np.random.default_rng(1).normal(size=(len(own.distinct), language_model.CLASSES))
-    odds = language_model.class_log_odds(weights, own.numbers)
+    odds = language_model.class_log_odds(weights, own.numbers, np.float32(0))
     assert own.numbers.shape[1] == 7 and np.allclose(np.exp(odds).sum(axis=1), 1)
 
 

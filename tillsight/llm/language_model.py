@@ -3,9 +3,10 @@
 The probability of a token is that of its class given the tokens before it,
 times that of the token within its class. The first factor is a softmax over
 weights of features: the last token, the last two together, and the
-second and third last on their own (skips). The second is the token's share of
-its class in the training texts. Classes are found from which word endings
-follow which.
+second and third last on their own (skips). The second is a softmax over the same
+features, taken in steps down a tree of the class's frequent tokens; rare tokens
+share one place in it by their training counts. Every softmax starts from
+training counts. Classes are found from which word endings follow which.
 
 Every feature has its own weights, one for each class that followed it in the
 training texts. They are kept in a table that grows with the corpus. Texts are
@@ -39,8 +40,11 @@ ENDINGS = 1024
 ROUNDS = 3
 RATE = 0.3
 BATCH = 1 << 15
+# A node of the token tree holds so many tokens and so many further nodes.
+LEAVES = 16
+BRANCHES = 15
 # Texts are dealt to parts, and features to buckets, of about this many tokens.
-PART_TOKENS = 1 << 19
+PART_TOKENS = 1 << 17
 BUCKET_TOKENS = 1 << 21
 # At most this many tokens are frequent, and their counts known to every task.
 FREQUENT = 1 << 18
@@ -98,9 +102,81 @@ def features_of(tokens: Tokens) -> np.ndarray:
     return np.stack(mixed)
 
 
-def class_log_odds(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural logarithm of every class's probability, one row per token."""
-    scores = weights[features[0]]
+@dataclass
+class TokenTree:
+    """Node 0 chooses the class; node 1 + c is the first of class c.
+
+    ``tokens`` are the frequent ones in order, with their ``counts`` and places.
+    The last place of a class's first node stands for all its rare tokens.
+    """
+
+    classes: np.ndarray
+    tokens: np.ndarray
+    counts: np.ndarray
+    nodes: np.ndarray
+    places: np.ndarray
+    parents: np.ndarray
+    parent_places: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, classes, class_sizes, tokens, counts, endings) -> TokenTree:
+        own = classes[endings]
+        order = np.lexsort((tokens, -counts, own))
+        per_class = np.bincount(own, minlength=CLASSES)
+        rank = np.empty(len(own), np.int64)
+        rank[order] = np.arange(len(own)) - np.repeat(np.cumsum(per_class) - per_class, per_class)
+        further = np.maximum(-(-per_class // LEAVES) - 1, 0)
+        offset = 1 + CLASSES + np.cumsum(further) - further
+
+        def node(of_class, number):
+            return np.where(number == 0, 1 + of_class, offset[of_class] + number - 1)
+
+        of_class = np.repeat(np.arange(CLASSES), further)
+        number = np.arange(len(of_class)) + 1 + CLASSES - offset[of_class]
+        parents = np.concatenate([np.zeros(1 + CLASSES, np.int64), node(of_class, number // BRANCHES)])
+        places = np.concatenate([[0], np.arange(CLASSES), LEAVES + number % BRANCHES])
+        nodes = node(own, rank // LEAVES)
+        sizes = np.zeros((len(parents), CLASSES))
+        sizes[nodes, rank % LEAVES] = counts + 1
+        for k in range(len(parents) - 1, CLASSES, -1):
+            sizes[parents[k], places[k]] += sizes[k].sum()
+        sizes[1 : 1 + CLASSES, -1] = class_sizes - sizes[1 : 1 + CLASSES].sum(axis=1)
+        sizes[0] = class_sizes
+        shares = np.log(np.maximum(sizes, 1e-9) / sizes.sum(axis=1, keepdims=True))
+        return cls(
+            classes, tokens, counts, nodes, rank % LEAVES, parents, places, shares.astype(np.float32)
+        )
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which hashes are frequent tokens, and their numbers."""
+        if not len(self.tokens):
+            return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.tokens, hashes), len(self.tokens) - 1)
+        return self.tokens[at] == hashes, at
+
+    def choices(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every choice on the way to each token: features, node, place and token number."""
+        found, at = self.find(tokens.hashes)
+        node = 1 + self.classes[tokens.endings]
+        place = np.full(len(node), CLASSES - 1)
+        node[found], place[found] = self.nodes[at[found]], self.places[at[found]]
+        number, steps = np.arange(len(node)), []
+        while len(node):
+            steps.append((node, place, number))
+            below = node > 0
+            node, number = node[below], number[below]
+            node, place = self.parents[node], self.parent_places[node]
+        if not steps:
+            steps.append((node, place, number))
+        node, place, number = (np.concatenate(column) for column in zip(*steps))
+        mark = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return features_of(tokens)[:, number] ^ mark, node, place, number
+
+
+def class_log_odds(weights: np.ndarray, features: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Natural logarithm of every outcome's probability, one row per choice."""
+    scores = weights[features[0]] + shares
     for kind in features[1:]:
         scores += weights[kind]
     scores -= scores.max(axis=1, keepdims=True)
@@ -113,13 +189,14 @@ def follow_gradient(
     pace: np.ndarray,
     followed: np.ndarray,
     features: np.ndarray,
+    shares: np.ndarray,
     classes: np.ndarray,
 ) -> None:
     """One step on a batch of tokens; ``pace`` slows features that moved far already.
 
     Only weights of classes that ``followed`` a feature move.
     """
-    slope = np.exp(class_log_odds(weights, features))
+    slope = np.exp(class_log_odds(weights, features, shares))
     slope[np.arange(len(classes)), classes] -= 1
     for kind in features:
         order = np.argsort(kind, kind="stable")
@@ -187,8 +264,7 @@ class PartFeatures:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, tokens: Tokens, buckets: int) -> PartFeatures:
-        features = features_of(tokens)
+    def of(cls, features: np.ndarray, buckets: int) -> PartFeatures:
         distinct, numbers = np.unique(features, return_inverse=True)
         # Buckets are ranges of hashes, so each is a slice of the ordered features.
         bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
@@ -222,11 +298,11 @@ def _tokens_in(texts: pa.Table) -> Tokens:
     return tokens_of(texts["text"].combine_chunks())
 
 
-def _weights_for(texts: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
+def _weights_for(texts: DataFrame, table: DataFrame, tree, buckets: int) -> DataFrame:
     """The table's weights of every part's features."""
 
     def ask(texts: pa.Table) -> pa.Table:
-        own = PartFeatures.of(_tokens_in(texts), buckets)
+        own = PartFeatures.of(tree.value.choices(_tokens_in(texts))[0], buckets)
         part = texts["part"][0].as_py()
         cuts = enumerate(zip(own.starts, own.starts[1:]))
         return _table(
@@ -265,14 +341,14 @@ def _weights_for(texts: DataFrame, table: DataFrame, buckets: int) -> DataFrame:
     return requests.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(answer, REPLIES)
 
 
-def _trainer(classes, buckets: int):
+def _trainer(tree, buckets: int):
     """Function that trains on a part's texts and returns the weights it moved."""
 
     def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return _table([], MOVED)
-        tokens = _tokens_in(texts)
-        own, target = PartFeatures.of(tokens, buckets), classes.value[tokens.endings]
+        features, node, target, _ = tree.value.choices(_tokens_in(texts))
+        own = PartFeatures.of(features, buckets)
         weights = own.weights(replies)
         followed = weights != 0
         for kind in own.numbers:
@@ -280,7 +356,8 @@ def _trainer(classes, buckets: int):
         pace = np.ones(len(weights), np.float32)
         for start in range(0, len(target), BATCH):
             batch = slice(start, start + BATCH)
-            follow_gradient(weights, pace, followed, own.numbers[:, batch], target[batch])
+            shares = tree.value.shares[node[batch]]
+            follow_gradient(weights, pace, followed, own.numbers[:, batch], shares, target[batch])
         seen = np.bincount(own.numbers.ravel(), minlength=len(weights)).astype(np.int32)
         feature, number = np.nonzero(followed)
         cuts = np.searchsorted(feature, own.starts)
@@ -337,23 +414,23 @@ def average_weights(moved: pa.Table, before: pa.Table) -> pa.Table:
     return _table([row], WEIGHTS)
 
 
-def train_weights(texts: DataFrame, classes: np.ndarray, buckets: int) -> DataFrame:
+def train_weights(texts: DataFrame, tree, buckets: int) -> DataFrame:
     """Weights after ``ROUNDS`` averaged steps, each over its share of all texts."""
     spark = texts.sparkSession
-    train = _trainer(spark.sparkContext.broadcast(classes), buckets)
+    train = _trainer(tree, buckets)
     table = spark.createDataFrame([], WEIGHTS)
     for number in range(ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number)
         share = share.select("part", "text")
-        replies = _weights_for(share, table, buckets)
+        replies = _weights_for(share, table, tree, buckets)
         moved = share.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(train, MOVED)
         table = moved.groupBy("bucket").cogroup(table.groupBy("bucket"))
         table = materialize(table.applyInArrow(average_weights, WEIGHTS), "feature-weights")
     return table
 
 
-def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens and counts above the lowest limit that at most ``FREQUENT`` tokens pass."""
+def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, counts and endings above the lowest limit that at most ``FREQUENT`` tokens pass."""
     step = F.floor(F.log2("n") * 8)
     sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
     total, limit = 0, None
@@ -363,9 +440,9 @@ def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             break
         limit = row["step"]
     if limit is None:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    table = counts.where(step >= limit).select("token", "n").toPandas().sort_values("token")
-    return table["token"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
+        return (np.empty(0, np.int64),) * 3
+    table = counts.where(step >= limit).toPandas().sort_values("token")
+    return tuple(table[name].to_numpy(np.int64) for name in ("token", "n", "ending"))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -404,29 +481,28 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     # A round trains on its share of the texts only, so its parts are fewer.
     parts = n_train // PART_TOKENS + 1
-    weights = train_weights(dealt(training, parts // ROUNDS + 1), classes, buckets)
-    texts = dealt(texts, parts * FOLDS // (FOLDS - 1) + 1)
-
     context = docs.sparkSession.sparkContext
-    model = context.broadcast((classes, np.log10(in_class), *_frequent(counts)))
+    model = context.broadcast(TokenTree.of(classes, in_class, *_frequent(counts)))
+    weights = train_weights(dealt(training, parts // ROUNDS + 1), model, buckets)
+    texts = dealt(texts, parts * FOLDS // (FOLDS - 1) + 1)
 
     def run(part: pa.Table, replies: pa.Table) -> pa.Table:
-        classes, class_size, known, known_counts = model.value
-        tokens = _tokens_in(part)
-        own, target = PartFeatures.of(tokens, buckets), classes[tokens.endings]
+        tree, tokens = model.value, _tokens_in(part)
+        features, node, target, number = tree.choices(tokens)
+        own = PartFeatures.of(features, buckets)
         weights = own.weights(replies)
-        scores = np.empty(len(target))
+        odds = np.empty(len(target))
         for start in range(0, len(target), BATCH):
             batch = slice(start, start + BATCH)
-            odds = class_log_odds(weights, own.numbers[:, batch])
-            scores[batch] = odds[np.arange(len(odds)), target[batch]]
-        scores = scores / np.log(10) - class_size[target]
-        if len(known):
-            at = np.minimum(np.searchsorted(known, tokens.hashes), len(known) - 1)
-            found = known[at] == tokens.hashes
-            log_counts = np.where(found, np.log10(known_counts[at] + 1), 0.0)
-        else:
-            found, log_counts = np.zeros(len(target), bool), np.zeros(len(target))
+            rows = class_log_odds(weights, own.numbers[:, batch], tree.shares[node[batch]])
+            odds[batch] = rows[np.arange(len(rows)), target[batch]]
+        scores = np.bincount(number, odds, len(tokens.hashes)) / np.log(10)
+        found, at = tree.find(tokens.hashes)
+        log_counts = np.zeros(len(found))
+        log_counts[found] = np.log10(tree.counts[at[found]] + 1)
+        # Counts are added to the score below; only those of rare tokens belong to it.
+        rare_size = np.log10(in_class) + tree.shares[1 : 1 + CLASSES, -1] / np.log(10)
+        scores -= np.where(found, log_counts, rare_size[tree.classes[tokens.endings]])
         first = tokens.starts[:-1]
         rare_ends = np.concatenate([[0], np.cumsum(~found)])[tokens.starts]
         return pa.table(
@@ -447,7 +523,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_counts double, "
         "class_score double, rare array<long>"
     )
-    replies = _weights_for(texts, weights, buckets)
+    replies = _weights_for(texts, weights, model, buckets)
     scored = texts.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(run, schema)
     scored = scored.withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored, "scored-texts")
