@@ -9,6 +9,7 @@ from tillsight.llm import (
     bpe,
     exact_dedup,
     language_model,
+    lexical_search,
     line_dedup,
     mixing,
     packed_ids,
@@ -94,3 +95,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, and how much of each regular kind."""
     found = personal_data.find_personal_data(documents(spark, data_dir))
     return found.withColumn("base_sha256", F.sha2("rule_spans", 256)).drop("rule_spans")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each text of the ``benchmark`` table."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return lexical_search.search(documents(spark, data_dir), benchmark)
