@@ -11,6 +11,7 @@ from tillsight.llm import (
     language_model,
     lexical_search,
     line_dedup,
+    merkle_manifest,
     mixing,
     packed_ids,
     personal_data,
@@ -101,3 +102,33 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that best match each text of the ``benchmark`` table."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return lexical_search.search(documents(spark, data_dir), benchmark)
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a manifest of all documents and verify each one against its root.
+
+    Documents of a fixed seventh are changed before they are verified, which the
+    manifest must notice: their n_chars is one more than when it was written.
+    """
+    docs = documents(spark, data_dir)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    fields = {name: F.col(name) for name in merkle_manifest.FIELDS}
+    leaf = merkle_manifest.leaf_digest(*fields.values())
+    fields["n_chars"] = F.col("n_chars").cast("long") + 1
+    tampered = merkle_manifest.leaf_digest(*fields.values())
+    leaves = docs.select(
+        merkle_manifest.branch_of("lang").alias("branch"),
+        "doc_id",
+        leaf.alias("leaf"),
+        F.when(changed & F.col("n_chars").isNotNull(), tampered).otherwise(leaf).alias("claim"),
+    )
+    proofs = merkle_manifest.write_manifest(leaves, new_run_dir(spark, "manifest"))
+    siblings = F.transform("steps", lambda s: F.lower(F.hex(F.concat(s.before, s.after))))
+    proofs = proofs.withColumn("folded", merkle_manifest.folded(F.col("claim"), F.col("steps")))
+    return proofs.select(
+        "doc_id",
+        *[F.lower(F.hex(c)).alias(c) for c in ("leaf", "subroot", "root")],
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        F.lower(F.hex("folded")).alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
