@@ -16,6 +16,7 @@ from tillsight.llm import (
     packed_ids,
     personal_data,
     quality_rules,
+    repeated_passages,
     section_tokens,
     simhash_dedup,
 )
@@ -132,3 +133,10 @@ def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lower(F.hex("folded")).alias("folded_root"),
         (F.col("folded") == F.col("root")).alias("verified"),
     )
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document's text after long passages found elsewhere are gone."""
+    return repeated_passages.remove_repeats(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
