@@ -74,7 +74,8 @@ def rule_spans(text: str) -> list[Span]:
     """Spans in regular form, by kind and then by place."""
     spans = list(_emails(text))
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        values = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if all(len(v) <= 3 and int(v) <= 255 for v in values):
             spans.append(("ip", m.start(), m.end()))
     for m in _CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", m[0]) if m.end() - m.start() <= 40 else ""

@@ -10,6 +10,7 @@ all sections add up to the count of the whole text.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -19,6 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import UNICODE_WHITESPACE
 from tillsight.llm.arrow_text import slices
 from tillsight.llm.columns import text_of
 from tillsight.llm.token_ids import tokenizer_file
@@ -29,6 +31,9 @@ PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
+# White space of this length is more than the split pattern can go back over.
+_LONG_BLANK = re.compile(f"[{UNICODE_WHITESPACE}]{{10000,}}")
+
 
 @cache
 def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
@@ -41,11 +46,23 @@ def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode_ids(text: str, encoding: tiktoken.Encoding) -> list[int]:
+    """Token ids of a text. The split pattern keeps all but the last character
+    of white space before a word together, so long white space is encoded so."""
+    ids, done = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[done : run.start()])
+        ids += encoding._encode_single_piece(text[run.start() : end])
+        done = end
+    return ids + encoding.encode_ordinary(text[done:])
+
+
 def section_counts(text: str, encoding: tiktoken.Encoding, sizes: np.ndarray) -> np.ndarray:
     """Tokens of each line of the text; a line break belongs to the line it ends."""
     data = np.frombuffer(text.encode(), np.uint8)
     ends = np.append(np.flatnonzero(data == ord("\n")) + 1, len(data))
-    spans = sizes[np.array(encoding.encode_ordinary(text), np.int64)]
+    spans = sizes[np.array(encode_ids(text, encoding), np.int64)]
     first_bytes = np.cumsum(spans) - spans
     section = np.searchsorted(ends, first_bytes, side="right")
     return np.bincount(section, minlength=len(ends))
