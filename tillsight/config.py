@@ -58,12 +58,16 @@ class AnalysisConfig:
     lags: tuple[int, ...] = (1, 7)
     rolling_window: int = 7
     rolling_min_periods: int = 2
+    plan_days: int = 7
     price_low_quantile: float = 0.05
     price_high_quantile: float = 0.95
     grid_points: int = 60
     histogram_bins: int = 50
     density_points: int = 200
     singular_tolerance: float = 1e-9
+    # Standard errors that a measurable elasticity is away from zero at least.
+    measurable_errors: float = 1.96
+    least_gain: float = 1e-9
     forest_trees: int = 250
     forest_depth: int = 14
     forest_min_leaf: int = 3

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def calendar_columns(date_col: str = "date") -> dict[str, Column]:
+def calendar_columns(date_col: Column | str = "date") -> dict[str, Column]:
     """Weekday (Monday 0), month, ISO-8601 week and weekend flag of a date."""
-    d = F.col(date_col)
+    d = F.col(date_col) if isinstance(date_col, str) else date_col
     dow = F.weekday(d)
     return {
         "day_of_week": dow,

@@ -132,31 +132,44 @@ def daily_product_dataset(daily: DataFrame, keys: Sequence[str] = ()) -> DataFra
     )
 
 
-def sales_calendar(daily: DataFrame) -> DataFrame:
+def calendar_days(daily: DataFrame) -> DataFrame:
     """Every calendar day of each product from its first sales day to the last
-    day of any product, with demand lags in calendar days and in sales days.
+    day of any product: quantity (0 without sales), the price of that day or else
+    of the last sales day, and demand one and seven sales days earlier.
 
     Each sales day is repeated for the days without sales that follow it, so
-    no calendar is joined. Days without sales have quantity 0.
+    no calendar is joined.
     """
     w = _product_window(())
     last_day = daily.agg(F.max("date")).scalar()
     lags = [F.lag("quantity", k).over(w).alias(f"_back_{k}") for k in (1, 6, 7)]
     until = F.coalesce(F.date_sub(F.lead("date").over(w), 1), last_day)
     sold = daily.select(
-        "stock_code", F.col("date").alias("_sold_on"), "quantity", until.alias("_until"), *lags
+        "stock_code",
+        F.col("date").alias("_sold_on"),
+        "quantity",
+        "unit_price",
+        until.alias("_until"),
+        *lags,
     )
     days = sold.withColumn("date", F.explode(F.sequence("_sold_on", "_until")))
     on_day = F.col("date") == F.col("_sold_on")
-    filled = days.select(
+    return days.select(
         "stock_code",
         "date",
         on_day.alias("is_sales_day"),
         F.when(on_day, F.col("quantity")).otherwise(0.0).alias("quantity"),
+        "unit_price",
         F.when(on_day, F.col("_back_1")).otherwise(F.col("quantity")).alias("sales_lag_1"),
         F.when(on_day, F.col("_back_7")).otherwise(F.col("_back_6")).alias("sales_lag_7"),
     )
-    return filled.select(
+
+
+def sales_calendar(daily: DataFrame) -> DataFrame:
+    """Every calendar day of each product, with demand lags in calendar days and
+    in sales days."""
+    w = _product_window(())
+    return calendar_days(daily).select(
         "stock_code",
         "date",
         "is_sales_day",

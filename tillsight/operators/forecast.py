@@ -16,7 +16,7 @@ ever materialising them.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -143,20 +143,31 @@ class LinearDemandModel:
     intercepts: DataFrame
     unseen_intercept: float | None
 
-    def prediction(self, intercept: Column) -> Column:
+    def prediction(
+        self, intercept: Column, values: Mapping[str, Column] | None = None
+    ) -> Column:
+        """Expected demand; the features are the columns of their names, or ``values``."""
         total = intercept
         for f in NUMERIC_FEATURES:
-            total = total + F.lit(self.slopes[f]) * F.col(f)
+            total = total + F.lit(self.slopes[f]) * (values[f] if values else F.col(f))
         return total
 
 
 def _solve_moments(gram: np.ndarray, rhs: np.ndarray) -> np.ndarray:
-    """Slopes from centred moments, each feature scaled to unit length first, so
-    that one very large value does not hide the other features."""
+    """Slopes from centred moments, the shortest ones if several fit equally well.
+
+    Each feature is scaled to unit length first, so that one very large value
+    does not hide the other features. The directions that the data leave open
+    are then taken out of the slopes in the features' own units.
+    """
     scale = np.sqrt(np.diag(gram))
     scale[scale == 0] = 1.0
-    scaled = gram / np.outer(scale, scale)
-    return np.linalg.pinv(scaled, rcond=1e-12, hermitian=True) @ (rhs / scale) / scale
+    values, vectors = np.linalg.eigh(gram / np.outer(scale, scale))
+    fixed = values > 1e-12 * max(values.max(), 0.0)
+    along = vectors[:, fixed]
+    slopes = along @ ((along.T @ (rhs / scale)) / values[fixed]) / scale
+    open_directions, _ = np.linalg.qr(vectors[:, ~fixed] / scale[:, None])
+    return slopes - open_directions @ (open_directions.T @ slopes)
 
 
 def fit_linear_demand(train: DataFrame, keys: Sequence[str] = ()) -> LinearDemandModel:

@@ -25,6 +25,7 @@ from tillsight.config import DEFAULTS, ELASTICITY_REGRESSORS
 NO_ELIGIBLE_MESSAGE = (
     "nothing to price: every product lacks sales days, price changes or demand"
 )
+KEEP_PRICE, RAISE_PRICE, LOWER_PRICE = "keep", "raise", "lower"
 STAT_COLUMNS = ("stock_code", "observations", "price_std", "quantity_mean")
 COEFFICIENT_COLUMNS = (
     "intercept",
@@ -124,7 +125,13 @@ def _fit_group(tolerance: float, key_names: Sequence[str]):
         y = pdf["log_quantity"].to_numpy(dtype=float)
         x_mean = x.mean(axis=0)
         y_mean = y.mean()
-        slopes, _, rank, _ = np.linalg.lstsq(x - x_mean, y - y_mean, rcond=tolerance)
+        centred, demand = x - x_mean, y - y_mean
+        slopes, _, rank, _ = np.linalg.lstsq(centred, demand, rcond=tolerance)
+        free_rows = len(pdf) - len(regressors) - 1
+        std_error = None
+        if rank == len(regressors) and free_rows > 0:
+            variance = np.sum((demand - centred @ slopes) ** 2) / free_rows
+            std_error = float(np.sqrt(variance * np.sum(np.linalg.pinv(centred)[0] ** 2)))
         row = {k: [pdf[k].iloc[0]] for k in key_names}
         row["intercept"] = [float(y_mean - x_mean @ slopes)]
         row["elasticity"] = [float(slopes[0])]
@@ -133,6 +140,7 @@ def _fit_group(tolerance: float, key_names: Sequence[str]):
         row["b_is_weekend"] = [float(slopes[3])]
         row["rows"] = [len(pdf)]
         row["singular"] = [bool(rank < len(regressors))]
+        row["std_error"] = [std_error]
         return pd.DataFrame(row)
 
     return fit
@@ -148,8 +156,9 @@ def elasticity_coefficients(
     Regressors are centred on the product means and solved by SVD; singular
     values under ``tolerance`` times the largest count as zero, which gives
     the minimum-norm slopes when a control is constant. The intercept makes
-    the fit pass through the means. A product's rows are bounded by its sales
-    days, and the panel is already clustered by product, so the grouped
+    the fit pass through the means. ``std_error`` is the standard error of the
+    elasticity, null for singular fits. A product's rows are bounded by its
+    sales days, and the panel is already clustered by product, so the grouped
     pandas function needs no extra shuffle.
     """
     key_names = [*keys, "stock_code"]
@@ -157,7 +166,7 @@ def elasticity_coefficients(
     schema = ", ".join(
         [f"{k} {key_types[k]}" for k in key_names]
         + [f"{c} double" for c in COEFFICIENT_COLUMNS]
-        + ["rows bigint", "singular boolean"]
+        + ["rows bigint", "singular boolean", "std_error double"]
     )
     cols = [*key_names, "log_quantity", *ELASTICITY_REGRESSORS]
     return (
@@ -314,6 +323,45 @@ def recommended_prices(curves: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
+def price_updates(
+    best: DataFrame, coefficients: DataFrame, scenario: DataFrame, daily: DataFrame
+) -> DataFrame:
+    """Per eligible product: whether to reprice it, and the revenue it should gain.
+
+    ``best`` has the recommended prices. An elasticity is measurable if it lies
+    further from zero than chance explains. Products without a measurable one,
+    or without a gain, keep the price of their latest sales day. That price is
+    compared under the same calendar scenario and may lie outside the simulated
+    range, so the gain can be negative.
+    """
+    current = daily.groupBy("stock_code").agg(F.max_by("unit_price", "date").alias("current_price"))
+    joined = (
+        best.select(
+            "stock_code", F.col("unit_price").alias("new_price"), F.col("revenue").alias("new_revenue")
+        )
+        .join(coefficients, "stock_code")
+        .join(scenario, "stock_code")
+        .join(current, "stock_code")
+        .withColumn("log_price", F.ln("current_price"))
+    )
+    measurable = F.abs("elasticity") > DEFAULTS.measurable_errors * F.col("std_error")
+    compared = joined.select(
+        "stock_code",
+        "elasticity",
+        "std_error",
+        F.coalesce(measurable, F.lit(False)).alias("measurable"),
+        "current_price",
+        "new_price",
+        (F.col("current_price") * F.exp(_linear_prediction())).alias("current_revenue"),
+        "new_revenue",
+    ).withColumn("gain", F.try_divide("new_revenue", "current_revenue") - 1)
+    keep = ~F.col("measurable") | F.coalesce(F.col("gain") <= DEFAULTS.least_gain, F.lit(True))
+    raised = F.col("new_price") > F.col("current_price")
+    return compared.withColumn(
+        "action", F.when(keep, KEEP_PRICE).when(raised, RAISE_PRICE).otherwise(LOWER_PRICE)
+    )
+
+
 def elasticity_direction_counts(coefficients: DataFrame) -> DataFrame:
     """How many products call for lowering (elastic) or raising (inelastic)
     price, how many sit at unit elasticity, and how many fits were singular."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import OPTIONAL_COLUMNS, TRANSACTION_COLUMNS
 from tillsight.operators import cleaning, features, pricing, profile
-from tillsight.session import new_run_dir
+from tillsight.session import materialize, new_run_dir
 from tillsight.sources.export import ORDER_COLUMN, read_invoice_lines
 
 log = logging.getLogger(__name__)
@@ -208,7 +208,7 @@ def elasticity_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elasticity_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product log-log demand fit; the price slope is the elasticity."""
-    return pricing.elasticity_coefficients(elasticity_dataset(spark, data_dir))
+    return pricing.elasticity_coefficients(elasticity_dataset(spark, data_dir)).drop("std_error")
 
 
 def elasticity_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,6 +261,22 @@ def recommended_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_update_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which eligible products to reprice, and their expected revenue gain,
+    written as the price update table."""
+    daily = materialize(product_daily(spark, data_dir), "product-daily")
+    dataset = features.daily_product_dataset(daily)
+    ds = pricing.elasticity_dataset(
+        dataset, pricing.eligible_products(pricing.product_stats(dataset))
+    )
+    coefficients = materialize(pricing.elasticity_coefficients(ds), "coefficients")
+    scenario = pricing.modal_scenario(ds)
+    grid = pricing.price_grid(pricing.price_bounds(ds), scenario)
+    best = pricing.recommended_prices(pricing.revenue_curves(grid, coefficients))
+    updates = pricing.price_updates(best, coefficients, scenario, daily)
+    return write_table(updates, new_run_dir(spark, "price_updates"))
+
+
 def elasticity_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products calling for lower or higher prices, and singular fits."""
     return pricing.elasticity_direction_counts(elasticity_coefficients(spark, data_dir))

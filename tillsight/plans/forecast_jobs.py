@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import forecast, profile
+from tillsight.operators import forecast, planning, profile
 from tillsight.plans import export_jobs
 from tillsight.session import input_version, materialize, new_run_dir
 
@@ -199,3 +199,14 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         "optimal_price double, optimal_demand double, optimal_revenue double"
     )
     return spark.createDataFrame([row], schema)
+
+
+def weekly_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily demand of every product in the week after the data end,
+    written as the demand plan table."""
+    daily = export_jobs.product_daily_table(spark, data_dir)
+    panel = materialize(planning.calendar_panel(daily), "calendar-panel")
+    model = forecast.fit_linear_demand(planning.warmed_up(panel))
+    return export_jobs.write_table(
+        planning.demand_plan(panel, model), new_run_dir(spark, "weekly_demand_plan")
+    )
