@@ -72,7 +72,11 @@ class AnalysisConfig:
     forest_depth: int = 14
     forest_min_leaf: int = 3
     forest_seed: int = 42
-    forest_partitions: int = 32
+    # Fits that share the trees, training rows for each task of a fit, and
+    # megabytes for the nodes that a task works on at once.
+    forest_fits: int = 10
+    forest_task_rows: int = 200_000
+    forest_task_mb: int = 64
     cancellation_prefix: str = "C"
     unknown_text: str = "Unknown"
     unknown_customer: int = -1

@@ -17,16 +17,19 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULTS, NUMERIC_FEATURES
 from tillsight.operators.ordering import with_sorted_position
+from tillsight.session import materialize
 
 LINEAR = "linear_regression"
 FOREST = "random_forest"
@@ -294,15 +297,54 @@ def forecast_feature_vectors(
     )
 
 
-def forest_forecast(
+@dataclass
+class DemandForest:
+    """A fitted forest, kept as several smaller ones, and what turns panel rows into
+    its inputs."""
+
+    parts: list[RandomForestRegressionModel]
+    inputs: list[Column]
+    levels: DataFrame
+    overall: float
+
+    def features(self, df: DataFrame) -> DataFrame:
+        """``df`` with the model input in ``_features``."""
+        return _with_forest_inputs(df, self.inputs, self.levels, self.overall)
+
+    def forecast(self, test: DataFrame) -> DataFrame:
+        """``test`` with the mean forecast of all trees, clipped at zero."""
+        scored = self.features(test)
+        for part in self.parts:
+            scored = part.transform(scored)
+        trees = sum(p.getNumTrees for p in self.parts)
+        mean = sum(F.col(p.getPredictionCol()) * p.getNumTrees for p in self.parts) / trees
+        return scored.select(*test.columns, F.greatest(mean, F.lit(0.0)).alias(f"pred_{FOREST}"))
+
+    def importances(self) -> dict[str, float]:
+        """Each input's share of the error that the trees' splits take away. The
+        product's demand level counts as ``stock_code``."""
+        shares = [p.featureImportances.toArray() * p.getNumTrees for p in self.parts]
+        totals = np.sum(shares, axis=0)
+        shares = totals / totals.sum() if totals.sum() else totals
+        return dict(zip([*NUMERIC_FEATURES, "stock_code"], shares.tolist()))
+
+
+def _with_forest_inputs(
+    df: DataFrame, inputs: list[Column], levels: DataFrame, overall: float
+) -> DataFrame:
+    joined = df.join(levels, on="stock_code", how="left")
+    vector = F.array(*inputs, F.coalesce(F.col("_level"), F.lit(overall)))
+    return joined.withColumn("_features", array_to_vector(vector)).drop("_level")
+
+
+def fit_forest_demand(
     train: DataFrame,
-    test: DataFrame,
     trees: int = DEFAULTS.forest_trees,
     depth: int = DEFAULTS.forest_depth,
     min_leaf: int = DEFAULTS.forest_min_leaf,
     seed: int = DEFAULTS.forest_seed,
-) -> DataFrame:
-    """Random-forest forecast of test demand, clipped at zero.
+) -> DemandForest:
+    """Random forest for demand, fitted to all training rows.
 
     Inputs are the nine numeric features (median-filled and standardised on
     training rows) and the product, encoded as one number: its mean demand
@@ -312,44 +354,58 @@ def forest_forecast(
     and the trees can still separate any products whose demand levels
     differ. It is therefore a different model from a one-hot forest. Every
     split considers all features; Spark bins split candidates.
+
+    The trees are dealt to fits that run side by side. Within a fit every task
+    sums up all open nodes of its trees, so few tasks with many rows each do
+    least work; their number follows from the number of rows.
     """
     scaling = feature_scaling(train).collect()
     fills = feature_fill_values(train).collect()
-    z = standardized_features(scaling, fills)
+    inputs = standardized_features(scaling, fills)
     levels = train.groupBy("stock_code").agg(F.avg("quantity").alias("_level"))
-    overall = train.agg(F.avg("quantity")).first()[0] or 0.0
-
-    def features(df: DataFrame) -> DataFrame:
-        joined = df.join(levels, on="stock_code", how="left")
-        level = F.coalesce(F.col("_level"), F.lit(float(overall)))
-        vector = F.array(*z, level)
-        return joined.withColumn("_features", array_to_vector(vector)).drop("_level")
-
-    forest = RandomForestRegressor(
-        featuresCol="_features",
-        labelCol="quantity",
-        predictionCol="_forest",
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=min_leaf,
-        featureSubsetStrategy="all",
-        subsamplingRate=1.0,
-        bootstrap=True,
-        seed=seed,
-        cacheNodeIds=True,
+    levels = materialize(levels, "demand-levels")
+    n_rows, overall = train.agg(F.count("*"), F.avg("quantity")).first()
+    known = _with_forest_inputs(train, inputs, levels, float(overall or 0.0)).select(
+        "stock_code", "date", "_features", "quantity"
     )
     # MLlib samples rows by partition and position, so both are fixed by the
     # rows' own keys: the same rows give the same forest on any cluster.
     rows = (
-        features(train)
-        .select("stock_code", "date", "_features", "quantity")
-        .repartition(DEFAULTS.forest_partitions, "stock_code", "date")
+        materialize(known, "forest-inputs")
+        .repartition(-(-n_rows // DEFAULTS.forest_task_rows) or 1, "stock_code", "date")
         .sortWithinPartitions("stock_code", "date")
     )
-    model = forest.fit(rows)
-    scored = model.transform(features(test))
-    keep = [c for c in test.columns]
-    return scored.select(*keep, F.greatest(F.col("_forest"), F.lit(0.0)).alias(f"pred_{FOREST}"))
+    fits = min(DEFAULTS.forest_fits, trees)
+
+    def fit(number: int) -> RandomForestRegressionModel:
+        forest = RandomForestRegressor(
+            featuresCol="_features",
+            labelCol="quantity",
+            predictionCol=f"_forest_{number}",
+            numTrees=trees // fits + (number < trees % fits),
+            maxDepth=depth,
+            minInstancesPerNode=min_leaf,
+            featureSubsetStrategy="all",
+            subsamplingRate=1.0,
+            bootstrap=True,
+            seed=seed + number,
+            cacheNodeIds=True,
+            maxMemoryInMB=DEFAULTS.forest_task_mb,
+        )
+        return forest.fit(rows)
+
+    with ThreadPoolExecutor(fits) as pool:
+        parts = list(pool.map(inheritable_thread_target(train.sparkSession)(fit), range(fits)))
+    return DemandForest(parts, inputs, levels, float(overall or 0.0))
+
+
+def feature_importance(forest: DemandForest) -> DataFrame:
+    """Importance and rank of every input of the forest, ties by name."""
+    ordered = sorted(forest.importances().items(), key=lambda item: (-item[1], item[0]))
+    rows = [(name, share, rank + 1) for rank, (name, share) in enumerate(ordered)]
+    return forest.levels.sparkSession.createDataFrame(
+        rows, "feature string, importance double, rank int"
+    )
 
 
 def time_split_within(

@@ -282,48 +282,53 @@ def elasticity_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return pricing.elasticity_direction_counts(elasticity_coefficients(spark, data_dir))
 
 
-def _focal_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elasticity rows of the focal product.
+def focal_dataset(panel: DataFrame) -> DataFrame:
+    """Elasticity rows of the focal product of a panel.
 
     Its code is looked up first, so the job fails here when nothing is
     eligible, and the rows are found by a plain filter.
     """
-    focal = pricing.focal_product(eligible(spark, data_dir)).select("stock_code").first()
-    return elasticity_dataset(spark, data_dir).where(F.col("stock_code") == focal["stock_code"])
+    products = pricing.eligible_products(pricing.product_stats(panel))
+    focal = pricing.focal_product(products).select("stock_code").first()
+    is_focal = F.col("stock_code") == focal["stock_code"]
+    return pricing.elasticity_dataset(panel.where(is_focal), products.where(is_focal))
 
 
-def focal_elasticity_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The focal product's elasticity rows with its elasticity, written."""
-    ds = _focal_dataset(spark, data_dir)
+def focal_fitted(ds: DataFrame) -> DataFrame:
+    """The focal product's elasticity rows with fitted demand and its elasticity."""
     coefficients = pricing.elasticity_coefficients(ds)
-    fitted = pricing.elasticity_fitted(ds, coefficients).join(
+    return pricing.elasticity_fitted(ds, coefficients).join(
         coefficients.select("stock_code", "elasticity"), on="stock_code"
     )
-    return write_table(fitted, new_run_dir(spark, "elasticity_product_data"))
 
 
-def focal_revenue_curve_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The focal product's revenue curve and its elasticity, lazily."""
-    ds = _focal_dataset(spark, data_dir)
+def focal_curve(ds: DataFrame) -> DataFrame:
+    """The focal product's revenue curve and its elasticity."""
     coefficients = pricing.elasticity_coefficients(ds)
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
     return pricing.revenue_curves(grid, coefficients)
 
 
+def focal_elasticity_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The focal product's elasticity rows with its elasticity, written."""
+    fitted = focal_fitted(focal_dataset(panel(spark, data_dir)))
+    return write_table(fitted, new_run_dir(spark, "elasticity_product_data"))
+
+
 def focal_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal product's 60-point revenue curve, written."""
-    curve = focal_revenue_curve_table(spark, data_dir).drop("elasticity")
+    curve = focal_curve(focal_dataset(panel(spark, data_dir))).drop("elasticity")
     return write_table(curve, new_run_dir(spark, "revenue_optimization_table"), sort=["step"])
 
 
 def focal_optimal_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The focal product's revenue-maximising candidate price."""
-    return pricing.recommended_prices(focal_revenue_curve_table(spark, data_dir))
+    return pricing.recommended_prices(focal_curve(focal_dataset(panel(spark, data_dir))))
 
 
 def focal_curve_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fifteen candidate prices of the focal product."""
-    curve = focal_revenue_curve_table(spark, data_dir)
+    curve = focal_curve(focal_dataset(panel(spark, data_dir)))
     return curve.filter(F.col("step") < 15).select(
         "stock_code", "step", "unit_price", "predicted_demand", "revenue"
     )

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import forecast, planning, profile
+from tillsight.operators import forecast, planning
 from tillsight.plans import export_jobs
-from tillsight.session import input_version, materialize, new_run_dir
+from tillsight.session import materialize, new_run_dir
 
 PREDICTION_COLUMNS = ("date", "stock_code", "quantity", "unit_price")
 
@@ -29,7 +29,11 @@ class Split:
 
 def split_panel(spark: SparkSession, data_dir: str) -> Split:
     """The panel, written once, with its training and test rows."""
-    panel = materialize(export_jobs.panel(spark, data_dir), "panel")
+    return split_rows(materialize(export_jobs.panel(spark, data_dir), "panel"))
+
+
+def split_rows(panel: DataFrame) -> Split:
+    """Training and test rows of a panel that is already written."""
     split = forecast.time_split(panel)
     return Split(
         split,
@@ -85,58 +89,52 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _both_models(split: Split) -> DataFrame:
-    return forecast.forest_forecast(split.train, _linear_scored(split))
-
-
 def forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped random-forest forecasts of the test rows."""
     split = split_panel(spark, data_dir)
-    scored = forecast.forest_forecast(split.train, split.test)
+    scored = forecast.fit_forest_demand(split.train).forecast(split.test)
     return scored.select(*PREDICTION_COLUMNS, f"pred_{forecast.FOREST}")
 
 
-# Written backtest tables per (application, data folder, version of the export): the forest fit is
-# the costliest step of the analysis, and every report of one run reads the
-# same two tables instead of fitting again.
-_WRITTEN_BACKTESTS: dict[tuple[str, str, str], tuple[str, str]] = {}
+def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each input carries the forest's forecasts."""
+    forest = forecast.fit_forest_demand(split_panel(spark, data_dir).train)
+    return forecast.feature_importance(forest)
 
 
-def backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(ranked model results, test predictions of both models), both written.
-
-    Within one application a second call reads the tables the first wrote,
-    unless the export has changed since.
-    """
-    version = input_version(spark, f"{data_dir}/invoice_lines.parquet")
-    key = (spark.sparkContext.applicationId, data_dir, version)
-    if key in _WRITTEN_BACKTESTS:
-        results_path, predictions_path = _WRITTEN_BACKTESTS[key]
-        return spark.read.parquet(results_path), spark.read.parquet(predictions_path)
-    split = split_panel(spark, data_dir)
-    predictions = _both_models(split).select(
-        *PREDICTION_COLUMNS, f"pred_{forecast.LINEAR}", f"pred_{forecast.FOREST}"
+def backtest(split: Split, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(ranked model results, test predictions of both models), both written to
+    folders in ``out_dir``."""
+    forest = forecast.fit_forest_demand(split.train)
+    predictions = export_jobs.write_table(
+        forest.forecast(_linear_scored(split)).select(
+            *PREDICTION_COLUMNS, f"pred_{forecast.LINEAR}", f"pred_{forecast.FOREST}"
+        ),
+        f"{out_dir}/forecast_predictions",
     )
-    predictions_path = new_run_dir(spark, "forecast_predictions")
-    predictions = export_jobs.write_table(predictions, predictions_path)
     metrics = forecast.forecast_metrics(
         predictions,
         {forecast.LINEAR: f"pred_{forecast.LINEAR}", forecast.FOREST: f"pred_{forecast.FOREST}"},
     )
-    results_path = new_run_dir(spark, "forecast_model_results")
-    results = export_jobs.write_table(forecast.rank_models(metrics), results_path, sort=["rank"])
-    _WRITTEN_BACKTESTS[key] = (results_path, predictions_path)
-    return results, predictions
+    ranked = forecast.rank_models(metrics)
+    return (
+        export_jobs.write_table(ranked, f"{out_dir}/forecast_backtest", sort=["rank"]),
+        predictions,
+    )
+
+
+def _backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return backtest(split_panel(spark, data_dir), new_run_dir(spark, "backtest"))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, R-squared and rank of the linear and forest models."""
-    return backtest(spark, data_dir)[0]
+    return _backtest(spark, data_dir)[0]
 
 
 def forecast_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test row with both models' clipped forecasts."""
-    return backtest(spark, data_dir)[1]
+    return _backtest(spark, data_dir)[1]
 
 
 def forecast_predictions_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +158,7 @@ def actual_vs_predicted_table(results: DataFrame, predictions: DataFrame) -> Dat
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted test demand of the best model, with the axis limit."""
-    results, predictions = backtest(spark, data_dir)
+    results, predictions = _backtest(spark, data_dir)
     return actual_vs_predicted_table(results, predictions)
 
 
@@ -175,32 +173,6 @@ def forecast_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: sales profile, best forecast model, focal product and price."""
-    summary = profile.sales_summary(export_jobs.transactions(spark, data_dir)).first()
-    results, _ = backtest(spark, data_dir)
-    best = results.filter(F.col("rank") == 1).first()
-    optimal = export_jobs.focal_optimal_price(spark, data_dir).first()
-    row = {
-        **summary.asDict(),
-        "best_model": best["model"],
-        "best_rmse": best["rmse"],
-        "best_r2": best["r2"],
-        "focal_product": optimal["stock_code"],
-        "elasticity": optimal["elasticity"],
-        "optimal_price": optimal["unit_price"],
-        "optimal_demand": optimal["predicted_demand"],
-        "optimal_revenue": optimal["revenue"],
-    }
-    schema = (
-        "transactions bigint, unique_products bigint, date_start string, date_end string, "
-        "total_units double, total_revenue double, average_price double, best_model string, "
-        "best_rmse double, best_r2 double, focal_product string, elasticity double, "
-        "optimal_price double, optimal_demand double, optimal_revenue double"
-    )
-    return spark.createDataFrame([row], schema)
-
-
 def weekly_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected daily demand of every product in the week after the data end,
     written as the demand plan table."""
