@@ -132,10 +132,10 @@ def daily_product_dataset(daily: DataFrame, keys: Sequence[str] = ()) -> DataFra
     )
 
 
-def calendar_days(daily: DataFrame) -> DataFrame:
+def calendar_days(daily: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every calendar day of each product from its first sales day to the last
-    day of any product: quantity (0 without sales), the price of that day or else
-    of the last sales day, and demand one and seven sales days earlier.
+    day of any product: quantity (0 without sales), demand one and seven sales days
+    earlier, and the columns in ``carry`` as on that day or else the last sales day.
 
     Each sales day is repeated for the days without sales that follow it, so
     no calendar is joined.
@@ -148,7 +148,7 @@ def calendar_days(daily: DataFrame) -> DataFrame:
         "stock_code",
         F.col("date").alias("_sold_on"),
         "quantity",
-        "unit_price",
+        *carry,
         until.alias("_until"),
         *lags,
     )
@@ -159,7 +159,7 @@ def calendar_days(daily: DataFrame) -> DataFrame:
         "date",
         on_day.alias("is_sales_day"),
         F.when(on_day, F.col("quantity")).otherwise(0.0).alias("quantity"),
-        "unit_price",
+        *carry,
         F.when(on_day, F.col("_back_1")).otherwise(F.col("quantity")).alias("sales_lag_1"),
         F.when(on_day, F.col("_back_7")).otherwise(F.col("_back_6")).alias("sales_lag_7"),
     )

@@ -31,7 +31,7 @@ def calendar_panel(daily: DataFrame) -> DataFrame:
         f"rolling_mean_{size}": F.when(whole, F.avg("quantity").over(frame)),
         f"rolling_std_{size}": F.when(whole, F.stddev_samp("quantity").over(frame)),
     }
-    return features.calendar_days(daily).select(
+    return features.calendar_days(daily, carry=["unit_price"]).select(
         "stock_code",
         "date",
         "quantity",
