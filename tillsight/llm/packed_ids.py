@@ -29,10 +29,14 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 BLOCK = 1024
 CHUNKS_IN_CALL = 4096
+# What the last token of a word ends with.
+WORD_END = "</w>"
 
 # Selector number -> ids in a word, and bits for each.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
+# The smallest number that needs more than 0, 1, 2 ... bits.
+TOO_WIDE = np.uint64(1) << np.arange(61, dtype=np.uint64)
 
 FILE_SCHEMA = (
     "shard int, start_in_shard long, doc_ids array<long>, lengths array<long>, "
@@ -49,12 +53,16 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     full[: len(ids)] = ids
     padded[:, :BLOCK] = full.reshape(n_blocks, BLOCK)
     flat = padded.ravel()
-    index = np.arange(len(flat))
+    # Bits of the widest of 1, 2, 3 ... ids from each place on, from shorter runs.
+    widest = {1: np.searchsorted(TOO_WIDE, flat, side="right").astype(np.uint8)}
+    for count in COUNTS[-2::-1].tolist():
+        half = min(c for c in widest if 2 * c >= count)
+        run, ahead = widest[half].copy(), count - half
+        np.maximum(run[:-ahead], run[ahead:], out=run[:-ahead])
+        widest[count] = run
     choice = np.full(len(flat), len(COUNTS) - 1)
     for selector in range(len(COUNTS) - 2, -1, -1):
-        wide = np.where(flat >> np.uint64(WIDTHS[selector]), index, len(flat))
-        next_wide = np.minimum.accumulate(wide[::-1])[::-1]
-        choice[next_wide - index >= COUNTS[selector]] = selector
+        choice[widest[COUNTS[selector]] <= WIDTHS[selector]] = selector
     sizes = np.minimum(BLOCK, len(ids) - np.arange(n_blocks) * BLOCK)
     # All blocks advance together, one word at a time.
     base = np.arange(n_blocks) * padded.shape[1]
@@ -105,27 +113,37 @@ def _encoder(path: str) -> ChunkEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+    tokens = tokenizer.get_vocab(with_added_tokens=False)
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[number for token, number in tokens.items() if token.endswith(WORD_END)]] = True
 
-    mark = max(tokenizer.get_added_tokens_decoder())
-    marker = tokenizer.id_to_token(mark)
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, np.int32) for f in found]
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Many chunks in one call, with a special token between them."""
-        parts, counts = [], []
-        for start in range(0, len(chunks), CHUNKS_IN_CALL):
-            some = chunks[start : start + CHUNKS_IN_CALL]
-            if any(marker in c for c in some):
-                found = [ids_of(c) for c in some]
-                parts.extend(found)
-                counts.extend(map(len, found))
+        """Many chunks in one text. Most are single words, whose last tokens tell
+        where they end; others are encoded one by one."""
+        single = np.fromiter(map(str.isalpha, chunks), bool, len(chunks))
+        words, found, of, counts = np.flatnonzero(single), [], [], []
+        for some in np.split(words, range(CHUNKS_IN_CALL, len(words), CHUNKS_IN_CALL)):
+            (ids,) = ids_of([" ".join([chunks[k] for k in some.tolist()])])
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            if len(ends) != len(some):
+                # The lower case of some letters is more than a letter.
+                single[some] = False
                 continue
-            ids = ids_of(marker.join(some))
-            ends = np.append(np.flatnonzero(ids == mark), len(ids))
-            parts.append(ids[ids != mark])
-            counts.extend((np.diff(ends, prepend=-1) - 1).tolist())
-        return np.concatenate(parts), np.array(counts)
+            found.append(ids)
+            of.append(some)
+            counts.append(np.diff(ends, prepend=0))
+        rest = np.flatnonzero(~single)
+        parts = ids_of([chunks[k] for k in rest.tolist()])
+        ids = np.concatenate([*found, *parts, np.empty(0, np.int32)])
+        sizes = np.concatenate([*counts, np.fromiter(map(len, parts), np.int64, len(parts))])
+        order = np.argsort(np.concatenate([*of, rest]))
+        starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+        shift = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+        return ids[shift + np.arange(len(shift))], sizes
 
     return ChunkEncoder(encode)
 

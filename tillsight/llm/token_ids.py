@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Distinct chunks remembered by a Python worker before it starts afresh.
+# Chunks that a Python worker remembers are kept in a newer and an older half. A
+# full newer half takes the place of the older one, so chunks in use stay.
 CACHED_CHUNKS = 400_000
 
 
@@ -43,12 +44,15 @@ class ChunkEncoder:
     def __init__(self, encode_chunks: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode_chunks = encode_chunks
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids_of(self, chunks: list[str]) -> list[bytes]:
-        known = self.known
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
-        new = [c for c in chunks if c not in known]
+        if len(self.known) > CACHED_CHUNKS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = [c for c in chunks if c not in known]
+        known.update((c, older[c]) for c in missing if c in older)
+        new = [c for c in missing if c not in older]
         if new:
             ids, counts = self.encode_chunks(new)
             data, ends = ids.astype(np.int32).tobytes(), (np.cumsum(counts) * 4).tolist()
