@@ -110,9 +110,9 @@ def rolling_demand_stats(daily: DataFrame, keys: Sequence[str] = ()) -> DataFram
     ])
 
 
-def daily_product_dataset(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The modelling panel: product-days with calendar, lag and rolling
-    features, without each product's first seven sales days.
+def feature_panel(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Product-days with calendar, lag and rolling features, without each
+    product's first seven sales days. All columns of ``daily`` are kept.
 
     Calendar fields are computed from the day in place, which gives the same
     values as joining the calendar table without a join.
@@ -120,8 +120,7 @@ def daily_product_dataset(daily: DataFrame, keys: Sequence[str] = ()) -> DataFra
     cal = calendar_columns("date")
     feats = {**lag_columns(keys), **rolling_columns(keys)}
     panel = daily.select(
-        *keys,
-        *PRODUCT_DAILY_COLUMNS,
+        "*",
         *[cal[n].alias(n) for n in CALENDAR_COLUMNS],
         *[c.alias(n) for n, c in feats.items()],
     )
@@ -132,6 +131,11 @@ def daily_product_dataset(daily: DataFrame, keys: Sequence[str] = ()) -> DataFra
     )
 
 
+def daily_product_dataset(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The modelling panel: ``feature_panel`` of whole product-days."""
+    return feature_panel(daily.select(*keys, *PRODUCT_DAILY_COLUMNS), keys)
+
+
 def calendar_days(daily: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Every calendar day of each product from its first sales day to the last
     day of any product: quantity (0 without sales), demand one and seven sales days

@@ -26,17 +26,19 @@ from pyspark.sql import functions as F
 from tillsight.config import LINE_KEY, TRANSACTION_COLUMNS
 from tillsight.operators import cleaning, features, pricing, profile
 from tillsight.plans import export_jobs
-from tillsight.session import path_exists, resumable_run_dir, scratch_dir
+from tillsight.session import input_version, path_exists, resumable_run_dir, scratch_dir
 from tillsight.sources.export import ORDER_COLUMN
 from tillsight.sources.feed import read_line_feed
+from tillsight.streaming import monitor_stream
 from tillsight.streaming.feed_stream import (
     StreamTables,
     clean_lines_table,
     daily_demand_table,
-    newest_days,
+    newest_versions,
     run_feed_stream,
     write_days,
 )
+from tillsight.streaming.monitor_stream import MonitorTables
 
 OUTCOME_REJECTED = "rejected"
 OUTCOME_IN_EXPORT = "in_export"
@@ -183,7 +185,7 @@ def current_table(spark: SparkSession, tables: FeedTables, path: str) -> DataFra
     versions = _commits(spark, tables, LINES_STAGE).select(
         "batch", F.explode("days").alias("date")
     )
-    return newest_days(spark.read.parquet(path), versions).drop("batch")
+    return newest_versions(spark.read.parquet(path), versions).drop("batch")
 
 
 def _downstream_for_products(spark: SparkSession, tables: FeedTables, buckets: list[int]) -> None:
@@ -368,3 +370,26 @@ def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and clean lines per invoice day, maintained by the feed stream."""
     return daily_demand_table(spark, _stream_tables(spark, data_dir))
+
+
+def live_demand_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual and expected demand and revenue of every product-day that the feed
+    touched, kept current as feed lines stream in.
+
+    The tables belong to the present export and feed; a stopped stream goes on.
+    """
+    scratch_dir(spark)
+    feed = f"{data_dir}/line_feed.parquet"
+    name = f"monitor-{input_version(spark, feed)}"
+    tables = MonitorTables(resumable_run_dir(spark, name, f"{data_dir}/invoice_lines.parquet"))
+    export = cleaning.normalize_lines(export_jobs.export_lines(spark, data_dir))
+    monitor_stream.start_monitor(export.where("reason is null"), tables)
+    run_feed_stream(
+        spark,
+        data_dir,
+        spark.read.parquet(feed).schema,
+        tables,
+        "line_feed.parquet",
+        process=monitor_stream.process_batch,
+    )
+    return monitor_stream.monitor_table(spark, tables)
