@@ -130,6 +130,21 @@ def test_boilerplate_fails_a_line_only_as_a_large_share_of_it(spark):
     assert [(r.kept, r.clean_text) for r in scored.collect()] == [(True, article)] * 2
 
 
+def test_menus_with_one_entry_a_line_go(spark):
+    article = "\n".join([_prose(k, 30) for k in range(4)])
+    menu = ["Home", "About us", "Our team", "News", "Shop", "Contact", "Help", "Log in"]
+    poem = [f"{word} in the rain," for word in WORDS]
+    rows = [
+        (0, "\n".join([article, *menu])),
+        (1, "\n".join(["Home · News · Shop · Help", article])),
+        (2, "\n".join([article, *menu[:7]])),
+        (3, "\n".join([*poem, article])),
+    ]
+    scored = quality_rules.score_quality(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["row"].doc_id: (r.kept, r.clean_text) for r in scored.collect()}
+    assert found == {0: (True, article), 1: (True, article), 2: (True, rows[2][1]), 3: (True, rows[3][1])}
+
+
 def test_shared_lines(docs):
     def key(line):
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))

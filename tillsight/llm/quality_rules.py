@@ -1,7 +1,7 @@
 """Line-first quality rules.
 
 Rules for navigation, symbol clutter, shouting and boilerplate look at one
-line at a time. Lines that break a rule are removed, and a document that
+line at a time, or at a run of lines where a menu has one entry a line. Lines that break a rule are removed, and a document that
 loses too much of its text that way is rejected. Documents that are too short
 or repeat themselves are rejected as a whole.
 """
@@ -19,6 +19,13 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_LOST_PERCENT = 50
 BOILERPLATE_PERCENT = 33
+# Vertical bar, middle dot, bullet and angle quotation marks separate menu entries.
+MENU_SEPARATORS = "|\u00b7\u2022\u00bb\u203a"
+# A menu with one entry a line has this many lines at least, each with at most so
+# many characters and without one of these marks at its end.
+MENU_LINES = 8
+ENTRY_CHARS = 30
+END_PUNCTUATION = ".!?:;,)\"'\u2026\u201d\u2019"
 
 # Phrases of site furniture. A line that they make up much of is not prose; a
 # long line that mentions one of them is.
@@ -122,16 +129,39 @@ def _mostly_boilerplate(line: Column) -> Column:
 
 def line_fails(line: Column) -> Column:
     """Whether a line is navigation, symbol clutter, shouting or boilerplate."""
-    navigation = F.regexp_count(line, F.lit(r"\|")) >= 3
+    navigation = F.regexp_count(line, F.lit(f"[{MENU_SEPARATORS}]")) >= 3
     clutter = _symbols(line) * 10 > F.char_length(line)
     marks = F.regexp_count(line, F.lit("!"))
     shouting = (marks >= 6) & (marks * 20 > F.char_length(line))
     return navigation | clutter | shouting | _mostly_boilerplate(line)
 
 
+def _menu_entry(line: Column) -> Column:
+    """Whether a line is a few words without punctuation at their end."""
+    words = F.btrim(line, F.lit(WHITE_SPACE))
+    short = (words != "") & (F.char_length(words) <= ENTRY_CHARS)
+    return short & ~words.rlike(rf"\s\S+\s+\S+\s|[{END_PUNCTUATION}]\z")
+
+
+def _kept_lines(lines: Column) -> Column:
+    """The lines that pass: none of a menu with one entry a line, and no failing one."""
+
+    def passing(entries: Column) -> Column:
+        # A line is in a menu if it lies in MENU_LINES entries in a row.
+        menu = F.lit("1" * MENU_LINES)
+        around = lambda i: F.substring(entries, i + 1, F.lit(2 * MENU_LINES - 1))
+        return F.filter(lines, lambda line, i: ~F.contains(around(i), menu) & ~line_fails(line))
+
+    margin = F.lit("0" * (MENU_LINES - 1))
+    marks = F.transform(lines, lambda line: F.when(_menu_entry(line), "1").otherwise("0"))
+    menus = bind(F.concat(margin, F.array_join(marks, ""), margin), passing)
+    few = F.size(lines) < MENU_LINES
+    return F.when(few, F.filter(lines, lambda line: ~line_fails(line))).otherwise(menus)
+
+
 def _line_measures(lines: Column) -> Column:
     return F.struct(
-        F.array_join(F.filter(lines, lambda line: ~line_fails(line)), "\n").alias("clean_text"),
+        F.array_join(_kept_lines(lines), "\n").alias("clean_text"),
         bind(F.filter(lines, _has_word), lambda w: F.size(w) - F.size(F.array_distinct(w)))
         .cast("long")
         .alias("n_dup_lines"),
