@@ -14,22 +14,13 @@ ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 def parse_invoice_ts(col: Column | str) -> Column:
     """Wall-clock ``timestamp_ntz`` the text denotes, or null.
 
-    The text must match one layout exactly; its digit groups are then taken
-    from a single split and assembled with ``try_make_timestamp_ntz``, so
-    impossible dates (30 February, month 13, hour 25) give null and no
-    session time zone is ever applied. Seconds of 60, which the constructor
-    would roll into the next minute, are rejected.
+    The text must match one layout exactly. It is then cast, with the parts of
+    the first layout put in the order of the second, so impossible dates
+    (30 February, month 13, hour 25, second 60) give null and no session time
+    zone is ever applied. Filters repeat this expression for every line, so it
+    reads the text once for each layout and once more to cast it.
     """
     text = F.col(col) if isinstance(col, str) else col
-    parts = F.split(text, "[/ :-]")
-
-    def part(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    us = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
-    iso = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return (
-        F.when(text.rlike(US_LAYOUT), us)
-        .when(text.rlike(ISO_LAYOUT) & (part(6) < 60), iso)
-        .otherwise(F.lit(None).cast("timestamp_ntz"))
-    )
+    reordered = F.regexp_replace(text, US_LAYOUT, "$3-$1-$2 $4:$5:00")
+    known = F.when(text.rlike(US_LAYOUT), reordered).when(text.rlike(ISO_LAYOUT), text)
+    return known.try_cast("timestamp_ntz")
