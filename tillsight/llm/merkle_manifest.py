@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.columns import per_salt, salt, salts_seen
 from tillsight.operators.ordering import with_sorted_position
+from tillsight.session import materialize
 
 # Children of a node, and levels of a stored subtree. A subtree has some
 # kilobytes, so that a batch of them fits in memory.
@@ -170,6 +171,8 @@ def write_manifest(leaves: DataFrame, path: str) -> DataFrame:
     Added columns: ``subroot`` (the branch's digest), ``root``, and ``steps``: the
     digests before and after the path at every level, from the leaf to the root.
     """
+    # Sorting samples its input first; the digests are not computed again for that.
+    leaves = materialize(leaves, "leaves")
     placed, _ = with_sorted_position(leaves, ["branch", "doc_id", "leaf"])
     placed = placed.withColumn("salt", salt(F.col("position")))
     sizes = placed.groupBy("branch").agg(
