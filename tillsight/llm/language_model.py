@@ -422,7 +422,9 @@ def train_weights(texts: DataFrame, tree, buckets: int) -> DataFrame:
     for number in range(ROUNDS):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number)
         share = share.select("part", "text")
-        replies = _weights_for(share, table, tree, buckets)
+        # There is nothing to ask for before the first step.
+        known = _weights_for(share, table, tree, buckets) if number else None
+        replies = spark.createDataFrame([], REPLIES) if known is None else known
         moved = share.groupBy("part").cogroup(replies.groupBy("part")).applyInArrow(train, MOVED)
         table = moved.groupBy("bucket").cogroup(table.groupBy("bucket"))
         table = materialize(table.applyInArrow(average_weights, WEIGHTS), "feature-weights")
