@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.config import NUMERIC_FEATURES
 from tillsight.functions.dates import parse_invoice_ts
-from tillsight.operators import cleaning, features, forecast, profile, uploads
+from tillsight.operators import cleaning, features, forecast, pricing, profile, uploads
 from tillsight.plans import export_jobs
 from tillsight.sources.export import conform_raw, text_number
 
@@ -74,8 +74,8 @@ def test_slopes_survive_one_very_large_value():
 
 
 def test_focal_jobs_fail_when_nothing_is_eligible(spark, monkeypatch, small_dir):
-    none = export_jobs.eligible(spark, small_dir).where("false")
-    monkeypatch.setattr(export_jobs, "eligible", lambda *_: none)
+    choose = pricing.eligible_products
+    monkeypatch.setattr(pricing, "eligible_products", lambda stats: choose(stats).where("false"))
     for job in (export_jobs.focal_curve_preview, export_jobs.focal_optimal_price):
         with pytest.raises(Exception, match="nothing to price"):
             job(spark, small_dir)

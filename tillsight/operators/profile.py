@@ -41,6 +41,30 @@ def sales_summary(transactions: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
+def day_sums(transactions: DataFrame) -> DataFrame:
+    """What each sales day adds to the summary. Sums of different days can be
+    kept apart and added up by ``summary_of_days``."""
+    return transactions.groupBy("date").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("unit_price").alias("prices"),
+    )
+
+
+def summary_of_days(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """The ``sales_summary`` of lines with these ``day_sums`` and stock codes."""
+    return sums.agg(
+        F.coalesce(F.sum("lines"), F.lit(0)).alias("transactions"),
+        products.agg(F.count_distinct("stock_code")).scalar().alias("unique_products"),
+        F.date_format(F.min("date"), "yyyy-MM-dd").alias("date_start"),
+        F.date_format(F.max("date"), "yyyy-MM-dd").alias("date_end"),
+        F.sum("units").alias("total_units"),
+        F.sum("revenue").alias("total_revenue"),
+        F.try_divide(F.sum("prices"), F.sum("lines")).alias("average_price"),
+    )
+
+
 def daily_demand(transactions: DataFrame) -> DataFrame:
     """Total units sold per sales day."""
     return transactions.groupBy("date").agg(F.sum("quantity").alias("quantity"))

@@ -7,9 +7,9 @@ applied ``feed_seq``, which makes the new versions count. A run stopped at any
 moment therefore still has every day's last committed version, and a restart
 resumes after that ``feed_seq``.
 
-The panel and recommendations are partitioned by a hash bucket of the
-product. The buckets of the touched products are then recomputed from the
-product-days, with their own commit record.
+The panel and recommendations hold whole products, in versions of their own: a
+batch writes new versions of the products that it touches, with their own
+commit record, and readers take each product from its newest version.
 
 Late lines count on their own invoice day, so a batch may touch old days;
 the product's later panel rows are then recomputed, since lags count sales
@@ -44,7 +44,6 @@ OUTCOME_REJECTED = "rejected"
 OUTCOME_IN_EXPORT = "in_export"
 OUTCOME_REPEAT = "repeat"
 OUTCOME_NEW = "new"
-PANEL_BUCKETS = 16
 PANEL_REFRESH_COLUMNS = (
     "stock_code",
     "date",
@@ -132,6 +131,14 @@ class FeedTables:
     def recommendations(self) -> str:
         return f"{self.root}/recommendations"
 
+    @property
+    def products(self) -> str:
+        return f"{self.root}/products"
+
+    @property
+    def day_sums(self) -> str:
+        return f"{self.root}/day_sums"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -141,23 +148,9 @@ class FeedTables:
         return f"{self.root}/_commits"
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by: str) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
-        .parquet(path)
-    )
-
-
 COMMIT_SCHEMA = "batch bigint, last_feed_seq bigint, stage string, days array<date>"
 
 
-def _bucket(col: str = "stock_code") -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(PANEL_BUCKETS)).cast("int")
-
-
 LINES_STAGE = "lines"
 PANEL_STAGE = "panel"
 
@@ -188,26 +181,36 @@ def current_table(spark: SparkSession, tables: FeedTables, path: str) -> DataFra
     return newest_versions(spark.read.parquet(path), versions).drop("batch")
 
 
-def _downstream_for_products(spark: SparkSession, tables: FeedTables, buckets: list[int]) -> None:
-    """Recompute the panel and recommendations of the given product buckets."""
-    daily = current_table(spark, tables, tables.product_daily).filter(_bucket().isin(buckets))
-    panel = features.daily_product_dataset(daily).withColumn("bucket", _bucket())
-    panel = panel.checkpoint()
-    _overwrite_partitions(panel, tables.panel, "bucket")
-    fresh = panel.drop("bucket")
+def _current_products(spark: SparkSession, tables: FeedTables, table: DataFrame) -> DataFrame:
+    """Of each product in ``table``, the rows of its last committed version."""
+    committed = _commits(spark, tables, PANEL_STAGE).select(F.col("last_feed_seq").alias("batch"))
+    versions = spark.read.schema(PRODUCTS_SCHEMA).parquet(tables.products)
+    versions = versions.join(committed, "batch", "left_semi")
+    return newest_versions(table, versions, "stock_code").drop("batch")
+
+
+def _write_products(
+    spark: SparkSession, tables: FeedTables, touched: DataFrame, last_seq: int
+) -> None:
+    """Write new versions of the panel and recommendations of the given products.
+
+    A product that is no longer eligible has a version without a recommendation.
+    """
+    version = f"batch={last_seq}"
+    touched.select("stock_code").distinct().write.mode("overwrite").parquet(
+        f"{tables.products}/{version}"
+    )
+    products = spark.read.schema("stock_code string").parquet(f"{tables.products}/{version}")
+    daily = current_table(spark, tables, tables.product_daily)
+    panel = features.daily_product_dataset(daily.join(products, "stock_code", "left_semi"))
+    panel.write.mode("overwrite").parquet(f"{tables.panel}/{version}")
+    fresh = spark.read.schema(panel.schema).parquet(f"{tables.panel}/{version}")
     eligible = pricing.eligible_products(pricing.product_stats(fresh))
     ds = pricing.elasticity_dataset(fresh, eligible)
     coefficients = pricing.elasticity_coefficients(ds)
     grid = pricing.price_grid(pricing.price_bounds(ds), pricing.modal_scenario(ds))
     best = pricing.recommended_prices(pricing.revenue_curves(grid, coefficients))
-    best = best.withColumn("bucket", _bucket()).checkpoint()
-    # Buckets left without any eligible product must lose their old rows.
-    filled = {r[0] for r in best.select("bucket").distinct().collect()}
-    emptied = [b for b in buckets if b not in filled]
-    _overwrite_partitions(best, tables.recommendations, "bucket")
-    for b in emptied:
-        path = f"{tables.recommendations}/bucket={b}"
-        spark.createDataFrame([], best.drop("bucket").schema).write.mode("overwrite").parquet(path)
+    best.write.mode("overwrite").parquet(f"{tables.recommendations}/{version}")
 
 
 def _write_version(
@@ -219,6 +222,7 @@ def _write_version(
         f"{tables.transactions}/batch={last_seq}"
     )
     write_days(features.product_daily(written), tables.product_daily, last_seq)
+    profile.day_sums(written).write.mode("overwrite").parquet(f"{tables.day_sums}/batch={last_seq}")
     days = [r["date"] for r in written.select("date").distinct().collect()]
     _record_commit(spark, tables, last_seq, LINES_STAGE, days)
 
@@ -254,17 +258,13 @@ def _refresh_panel(spark: SparkSession, feed: DataFrame, tables: FeedTables) ->
     if panel_seq is not None and panel_seq >= lines_seq:
         return
     if panel_seq is None:
-        _downstream_for_products(spark, tables, list(range(PANEL_BUCKETS)))
-        _record_commit(spark, tables, lines_seq, PANEL_STAGE)
-        return
-    since = feed.filter(
-        (F.col("feed_seq") > F.lit(panel_seq))
-        & (F.col("feed_seq") <= F.lit(lines_seq))
-    )
-    normalized = cleaning.normalize_lines(since).filter(F.col("reason").isNull())
-    buckets = [r[0] for r in normalized.select(_bucket().alias("b")).distinct().collect()]
-    if buckets:
-        _downstream_for_products(spark, tables, sorted(buckets))
+        touched = current_table(spark, tables, tables.product_daily)
+    else:
+        since = feed.filter(
+            (F.col("feed_seq") > F.lit(panel_seq)) & (F.col("feed_seq") <= F.lit(lines_seq))
+        )
+        touched = cleaning.normalize_lines(since).filter(F.col("reason").isNull())
+    _write_products(spark, tables, touched, lines_seq)
     _record_commit(spark, tables, lines_seq, PANEL_STAGE)
 
 
@@ -296,7 +296,7 @@ def _tables(spark: SparkSession, data_dir: str) -> FeedTables:
     tables of earlier ones, in this application or a stopped one, and applies
     what has arrived since.
     """
-    root = resumable_run_dir(spark, "feed", f"{data_dir}/invoice_lines.parquet")
+    root = resumable_run_dir(spark, "feed_tables", f"{data_dir}/invoice_lines.parquet")
     tables = FeedTables(root)
     export = export_jobs.export_lines(spark, data_dir)
     apply_feed(spark, export, feed_lines(spark, data_dir), tables)
@@ -317,25 +317,30 @@ def feed_product_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Stored layouts of the bucketed tables, so that a table with no rows reads.
+# Stored layouts of the product tables, so that a table with no rows reads.
+PRODUCTS_SCHEMA = "stock_code string, batch bigint"
 PANEL_TABLE_SCHEMA = (
     "date date, stock_code string, quantity double, unit_price double, revenue double, "
     "description string, country string, day_of_week int, month int, week_of_year int, "
     "is_weekend int, lag_1 double, lag_7 double, rolling_mean_7 double, "
-    "rolling_std_7 double, bucket int"
+    "rolling_std_7 double, batch bigint"
 )
 RECOMMENDATION_TABLE_SCHEMA = (
     "stock_code string, step int, unit_price double, predicted_demand double, "
-    "revenue double, elasticity double, bucket int"
+    "revenue double, elasticity double, batch bigint"
 )
 
 
 def panel_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return spark.read.schema(PANEL_TABLE_SCHEMA).parquet(tables.panel)
+    """The panel as of the last commit."""
+    table = spark.read.schema(PANEL_TABLE_SCHEMA).parquet(tables.panel)
+    return _current_products(spark, tables, table)
 
 
 def recommendation_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    return spark.read.schema(RECOMMENDATION_TABLE_SCHEMA).parquet(tables.recommendations)
+    """The recommended prices as of the last commit."""
+    table = spark.read.schema(RECOMMENDATION_TABLE_SCHEMA).parquet(tables.recommendations)
+    return _current_products(spark, tables, table)
 
 
 def feed_panel_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,8 +354,15 @@ def feed_recommended_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales summary of export plus feed, over the maintained transactions."""
-    return profile.sales_summary(feed_merge_transactions(spark, data_dir))
+    """Sales summary of export plus feed, from sums kept for each sales day.
+
+    A batch of the feed renews the sums of the days that it touches; the products
+    come from the small table of product versions.
+    """
+    tables = _tables(spark, data_dir)
+    sums = current_table(spark, tables, tables.day_sums)
+    products = spark.read.schema(PRODUCTS_SCHEMA).parquet(tables.products)
+    return profile.summary_of_days(sums, products)
 
 
 def _stream_tables(spark: SparkSession, data_dir: str) -> StreamTables:
