@@ -62,6 +62,12 @@ class AnalysisConfig:
     price_low_quantile: float = 0.05
     price_high_quantile: float = 0.95
     grid_points: int = 60
+    # Days before a sales day that set its usual price, and the share of it that a
+    # promotion costs at most.
+    usual_price_days: int = 90
+    promotion_share: float = 0.9
+    # Spells without sales are reported below this chance.
+    stockout_chance: float = 0.001
     histogram_bins: int = 50
     density_points: int = 200
     singular_tolerance: float = 1e-9

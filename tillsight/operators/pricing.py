@@ -34,6 +34,10 @@ COEFFICIENT_COLUMNS = (
     "b_month",
     "b_is_weekend",
 )
+BACKTEST_SCHEMA = (
+    "stock_code string, elasticity double, train_rows bigint, test_rows bigint, rmse double, "
+    "rmse_without_price double, price_helps boolean"
+)
 
 
 def product_stats(panel: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -323,6 +327,65 @@ def recommended_prices(curves: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _test_group(tolerance: float):
+    """Fit a product's training rows with and without the price, and score the rest."""
+
+    def errors(train: pd.DataFrame, test: pd.DataFrame, regressors: list[str]):
+        x, y = train[regressors].to_numpy(float), train["log_quantity"].to_numpy(float)
+        centre = x.mean(axis=0)
+        slopes = np.linalg.lstsq(x - centre, y - y.mean(), rcond=tolerance)[0]
+        if not len(test):
+            return slopes[0], None
+        expected = y.mean() + (test[regressors].to_numpy(float) - centre) @ slopes
+        squares = (test["log_quantity"].to_numpy(float) - expected) ** 2
+        return slopes[0], float(np.sqrt(squares.mean()))
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        train, test = rows[rows["is_train"]], rows[~rows["is_train"]]
+        elasticity = rmse = without = None
+        if len(train):
+            elasticity, rmse = errors(train, test, list(ELASTICITY_REGRESSORS))
+            _, without = errors(train, test, list(ELASTICITY_REGRESSORS[1:]))
+        helps = rmse is not None and rmse < without * (1 - 1e-9)
+        result = [rows["stock_code"].iloc[0], elasticity, len(train), len(test), rmse, without, helps]
+        return pd.DataFrame([result], columns=[f.split()[0] for f in BACKTEST_SCHEMA.split(", ")])
+
+    return run
+
+
+def pricing_backtest(
+    dataset: DataFrame, tolerance: float = DEFAULTS.singular_tolerance
+) -> DataFrame:
+    """How well each product's demand model does on later days, with and without
+    the price. ``dataset`` has ``is_train`` besides the elasticity rows.
+
+    Both models are those of ``elasticity_coefficients``; a product's rows are
+    bounded by its sales days.
+    """
+    cols = ["stock_code", "is_train", "log_quantity", *ELASTICITY_REGRESSORS]
+    groups = dataset.select(*cols).groupBy("stock_code")
+    return groups.applyInPandas(_test_group(tolerance), BACKTEST_SCHEMA)
+
+
+def shop_price_comparison(own: DataFrame, others: DataFrame) -> DataFrame:
+    """Our price of each product against the median of other shops in the same week.
+
+    ``others`` has the shops' lines with a ``shop`` column. A seller's price in a
+    week is the mean price of its lines, so each shop counts once.
+    """
+    week = F.date_sub("date", F.weekday("date")).alias("week_start")
+    mine = own.groupBy("stock_code", week).agg(
+        F.avg("unit_price").alias("own_price"), F.sum("quantity").alias("own_quantity")
+    )
+    shops = others.groupBy("shop", "stock_code", week).agg(F.avg("unit_price").alias("price"))
+    market = shops.groupBy("stock_code", "week_start").agg(
+        F.count("*").alias("shops"), F.percentile("price", F.lit(0.5)).alias("market_price")
+    )
+    return mine.join(market, ["stock_code", "week_start"]).withColumn(
+        "price_ratio", F.col("own_price") / F.col("market_price")
+    )
+
+
 def price_updates(
     best: DataFrame, coefficients: DataFrame, scenario: DataFrame, daily: DataFrame
 ) -> DataFrame:

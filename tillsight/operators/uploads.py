@@ -19,8 +19,9 @@ from tillsight.sources.export import ORDER_COLUMN, line_order, text_number
 
 # Field text that an uploaded file uses for a missing value.
 UPLOAD_NULL_TOKENS = ("NA", "N/A", "NaN", "nan", "null", "NULL", "None", "n/a", "#N/A")
-# Stands for a comma that separates fields while a line is split.
-_SEPARATOR = "\u0001"
+# Stands for a comma that separates fields while a line is split. Text decoded as
+# Latin-1 can't hold this character.
+_SEPARATOR = "\ue000"
 
 STATUS_OK = "ok"
 STATUS_MISSING = "missing_columns"

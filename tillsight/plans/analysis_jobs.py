@@ -189,10 +189,16 @@ def price_all_products(
 def elasticity_all_products_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended prices of every eligible product from a restartable run.
 
-    A run that was stopped goes on with the buckets it lacks.
+    A run that was stopped goes on with the buckets it lacks; after a finished run,
+    a new one starts.
     """
-    out = resumable_run_dir(spark, "pricing_run", f"{data_dir}/invoice_lines.parquet")
+    runs = resumable_run_dir(spark, "pricing_runs", f"{data_dir}/invoice_lines.parquet")
+    number = 0
+    while path_exists(spark, f"{runs}/{number}/finished"):
+        number += 1
+    out = f"{runs}/{number}"
     result = price_all_products(spark, export_jobs.panel(spark, data_dir), out)
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{out}/finished")
     return result.select(
         "stock_code", "step", "unit_price", "predicted_demand", "revenue", "elasticity"
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import OPTIONAL_COLUMNS, TRANSACTION_COLUMNS
-from tillsight.operators import cleaning, features, pricing, profile
+from tillsight.operators import cleaning, demand_review, features, pricing, profile
 from tillsight.session import materialize, new_run_dir
 from tillsight.sources.export import ORDER_COLUMN, read_invoice_lines
 
@@ -332,3 +332,26 @@ def focal_curve_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve.filter(F.col("step") < 15).select(
         "stock_code", "step", "unit_price", "predicted_demand", "revenue"
     )
+
+
+# Reviews of past demand
+
+
+def demand_after_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per product-day without those that came back, written as the net
+    demand table."""
+    normalized = materialize(cleaning.normalize_lines(export_lines(spark, data_dir)), "lines")
+    sold = cleaning.clean_lines(normalized, order=None)
+    net = demand_review.demand_after_returns(sold, demand_review.returned_lines(normalized))
+    return write_table(net, new_run_dir(spark, "net_demand"))
+
+
+def promotion_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past promotions of every product with their effect on demand and revenue."""
+    return demand_review.promotion_effects(product_daily(spark, data_dir))
+
+
+def stockout_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells without sales that planners should check for stock-outs."""
+    daily = materialize(product_daily(spark, data_dir), "product-daily")
+    return demand_review.stockout_suspects(daily)

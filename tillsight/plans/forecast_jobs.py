@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import forecast, planning
+from tillsight.operators import forecast, planning, pricing
 from tillsight.plans import export_jobs
 from tillsight.session import materialize, new_run_dir
 
@@ -182,3 +182,12 @@ def weekly_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_jobs.write_table(
         planning.demand_plan(panel, model), new_run_dir(spark, "weekly_demand_plan")
     )
+
+
+def pricing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each eligible product's elasticity model, tested on the later days of the split."""
+    panel = split_panel(spark, data_dir).panel
+    products = pricing.eligible_products(pricing.product_stats(panel))
+    dataset = pricing.elasticity_dataset(panel, products)
+    is_train = panel.select("stock_code", "date", "is_train")
+    return pricing.pricing_backtest(dataset.join(is_train, ["stock_code", "date"]))
