@@ -67,6 +67,28 @@ def test_demand_plan_matches_a_plain_loop(spark):
         assert found[key].forecast == pytest.approx(demand, abs=1e-6)
 
 
+def test_past_plans_are_those_of_a_panel_that_ends_there(spark, small_dir):
+    daily = export_jobs.product_daily(spark, small_dir).cache()
+    panel = planning.calendar_panel(daily).cache()
+    found = planning.plan_backtest(panel, plans=2).collect()
+    last = max(r.origin for r in found) + dt.timedelta(days=7)
+    assert {(last - r.origin).days for r in found} == {7, 14}
+    origin = last - dt.timedelta(days=14)
+    # A made-up product without demand keeps the calendar open until the origin.
+    still = [("still", origin - dt.timedelta(days=1), 0.0, 1.0), ("still", origin, 0.0, 1.0)]
+    short = daily.where(F.col("date") <= F.lit(origin)).select("stock_code", "date", "quantity", "unit_price")
+    past = planning.calendar_panel(short.union(spark.createDataFrame(still, short.schema)))
+    plan = planning.demand_plan(past, forecast.fit_linear_demand(planning.warmed_up(past)))
+    expected = {r[0]: r[1] for r in plan.groupBy("stock_code").agg(F.sum("forecast")).collect()}
+    sold = {(r.stock_code, (r.date - origin).days): r.quantity for r in daily.collect()}
+    rows = {r.stock_code: r for r in found if r.origin == origin}
+    assert rows.keys() == expected.keys()
+    for code, row in rows.items():
+        assert row.forecast == pytest.approx(expected[code], abs=1e-5)
+        assert row.actual == sum(sold.get((code, k), 0) for k in range(1, 8))
+        assert row.last_week == sum(sold.get((code, k), 0) for k in range(-6, 1))
+
+
 def test_slopes_are_the_shortest_that_fit(spark):
     rng = np.random.default_rng(1)
     rows = []

@@ -59,6 +59,7 @@ class AnalysisConfig:
     rolling_window: int = 7
     rolling_min_periods: int = 2
     plan_days: int = 7
+    tested_plans: int = 8
     price_low_quantile: float = 0.05
     price_high_quantile: float = 0.95
     grid_points: int = 60

@@ -9,13 +9,18 @@ product, so the plan needs no Python and no further exchange.
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.config import DEFAULTS
 from tillsight.functions import calendar_columns
 from tillsight.operators import features
-from tillsight.operators.forecast import LinearDemandModel
+from tillsight.operators.forecast import LinearDemandModel, fit_linear_demand
+
+PLAN_FIGURES = ("forecast", "actual", "last_week")
 
 
 def calendar_panel(daily: DataFrame) -> DataFrame:
@@ -98,3 +103,34 @@ def demand_plan(
     return recent.select("stock_code", "unit_price", F.inline(planned)).select(
         "stock_code", "date", "unit_price", "forecast"
     )
+
+
+def plan_backtest(
+    panel: DataFrame, plans: int = DEFAULTS.tested_plans, days: int = DEFAULTS.plan_days
+) -> DataFrame:
+    """Past demand plans against what then sold: one row per product and plan.
+
+    Each plan is made as if the data ended on its ``origin``, and the origins lie a
+    plan's length apart before the latest date. The figures of a day look back
+    only, so the days up to an origin are those of a panel that ends there.
+    ``last_week`` has the units sold in as many days before the plan.
+    """
+    last_day = panel.agg(F.max("date")).first()[0]
+    compared = []
+    for number in range(1, plans + 1 if last_day else 1):
+        origin = last_day - timedelta(days=number * days)
+        known = panel.where(F.col("date") <= F.lit(origin))
+        plan = demand_plan(known, fit_linear_demand(warmed_up(known)), days)
+        ahead = F.datediff("date", F.lit(origin))
+        near = panel.where((ahead > -days) & (ahead <= days))
+        sold = near.groupBy("stock_code").agg(
+            F.sum(F.when(ahead > 0, F.col("quantity")).otherwise(0.0)).alias("actual"),
+            F.sum(F.when(ahead <= 0, F.col("quantity")).otherwise(0.0)).alias("last_week"),
+        )
+        planned = plan.groupBy("stock_code").agg(F.sum("forecast").alias("forecast"))
+        compared.append(planned.join(sold, "stock_code").withColumn("origin", F.lit(origin)))
+    if not compared:
+        return panel.select(
+            F.col("date").alias("origin"), "stock_code", *[F.lit(0.0).alias(c) for c in PLAN_FIGURES]
+        )
+    return reduce(DataFrame.unionByName, compared).select("origin", "stock_code", *PLAN_FIGURES)

@@ -184,6 +184,22 @@ def weekly_demand_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_plan_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly plans of eight past weeks against what then sold, written as a
+    table, with the errors of each week's plan in a second one."""
+    daily = export_jobs.product_daily_table(spark, data_dir)
+    panel = materialize(planning.calendar_panel(daily), "calendar-panel")
+    root = new_run_dir(spark, "plan_backtest")
+    compared = export_jobs.write_table(planning.plan_backtest(panel), f"{root}/plans")
+    errors = forecast.forecast_metrics_within(
+        compared.withColumnRenamed("actual", "quantity"),
+        {"forecast": "forecast", "last_week": "last_week"},
+        ["origin"],
+    )
+    export_jobs.write_table(errors, f"{root}/errors")
+    return compared
+
+
 def pricing_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each eligible product's elasticity model, tested on the later days of the split."""
     panel = split_panel(spark, data_dir).panel
