@@ -160,3 +160,25 @@ def test_shops_are_compared_week_by_week(spark, odd_dir):
     assert len(expected) > 100
     columns = "stock_code week_start own_price own_quantity shops market_price price_ratio".split()
     assert_same_rows(workbook_jobs.shop_price_comparison(spark, odd_dir).select(columns).collect(), expected)
+
+
+def test_price_tests_use_the_most_similar_unchanged_product(spark, small_dir, daily):
+    updates = {r.stock_code: r for r in export_jobs.price_update_list(spark, small_dir).collect()}
+    monday = {d: d - dt.timedelta(days=d.weekday()) for days in daily.values() for d in days}
+    n_weeks = (max(monday.values()) - min(monday.values())).days // 7 + 1
+    series = {code: np.zeros(n_weeks) for code in updates}
+    for code in updates:
+        for day, row in daily[code].items():
+            series[code][(monday[day] - min(monday.values())).days // 7] += row.quantity
+    series = {code: np.log(1 + units) for code, units in series.items()}
+    controls = sorted(code for code, r in updates.items() if r.action == "keep")
+    found = {r.stock_code: r for r in export_jobs.price_test_plan(spark, small_dir).collect()}
+    assert found.keys() == updates.keys() - set(controls) and found
+    for code, row in found.items():
+        own, update = series[code], updates[code]
+        likeness = [np.corrcoef(own, series[c])[0, 1] for c in controls]
+        best = int(np.argmax(likeness))
+        assert (row.control_code, row.correlation) == (controls[best], pytest.approx(likeness[best]))
+        effect = update.elasticity * np.log(update.new_price / update.current_price)
+        weeks = 2 * 2.8**2 * np.var(own - series[controls[best]], ddof=1) / effect**2
+        assert row.weeks_needed == pytest.approx(weeks, rel=1e-6)

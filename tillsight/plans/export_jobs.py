@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.config import OPTIONAL_COLUMNS, TRANSACTION_COLUMNS
-from tillsight.operators import cleaning, demand_review, features, pricing, profile
+from tillsight.operators import (
+    cleaning,
+    demand_review,
+    features,
+    price_tests,
+    pricing,
+    profile,
+)
 from tillsight.session import materialize, new_run_dir
 from tillsight.sources.export import ORDER_COLUMN, read_invoice_lines
 
@@ -264,7 +271,12 @@ def recommended_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_update_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which eligible products to reprice, and their expected revenue gain,
     written as the price update table."""
-    daily = materialize(product_daily(spark, data_dir), "product-daily")
+    return _price_updates(materialize(product_daily(spark, data_dir), "product-daily"))
+
+
+def _price_updates(daily: DataFrame) -> DataFrame:
+    """The price update table of written product-days."""
+    spark = daily.sparkSession
     dataset = features.daily_product_dataset(daily)
     ds = pricing.elasticity_dataset(
         dataset, pricing.eligible_products(pricing.product_stats(dataset))
@@ -277,6 +289,13 @@ def price_update_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(updates, new_run_dir(spark, "price_updates"))
 
 
+def price_test_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How to test every proposed price, written as the test plan table."""
+    daily = materialize(product_daily(spark, data_dir), "product-daily")
+    plan = price_tests.price_test_plan(_price_updates(daily), daily)
+    return write_table(plan, new_run_dir(spark, "price_test_plan"))
+
+
 def elasticity_direction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products calling for lower or higher prices, and singular fits."""
     return pricing.elasticity_direction_counts(elasticity_coefficients(spark, data_dir))
