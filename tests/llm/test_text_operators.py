@@ -6,8 +6,10 @@ All texts, addresses and numbers below are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -229,6 +231,31 @@ def test_packed_files(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_section_counts_match_the_tokens_places(docs):
+    encoding, _ = section_tokens._encoding(tokenizer_file(section_tokens.VOCABULARY))
+    expected = Counter()
+    for k, text in enumerate(_texts()):
+        data, at = (text or "").encode(), 0
+        expected.update({(k, line): 0 for line in range(data.count(b"\n") + 1)})
+        for token in encoding.encode_ordinary(text or ""):
+            # A token counts for the line of its first byte.
+            expected[k, data[:at].count(b"\n")] += 1
+            at += len(encoding.decode_single_token_bytes(token))
+    found = section_tokens.count_section_tokens(docs).collect()
+    assert {(r.doc_id, r.section): r.n_tokens for r in found} == dict(expected)
+
+
+def test_very_long_runs_of_one_character(spark):
+    texts = [" " * 1_500_000 + "a", "0" * 300_000 + ".0.0.1", "\n" * 20_000, "é" * 100_000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sections = section_tokens.count_section_tokens(table).groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in sections} == {0: 1, 1: 1, 2: 20_001, 3: 1}
+    spans = {r.doc_id: r.rule_spans for r in personal_data.find_personal_data(table).collect()}
+    assert spans == {0: "", 1: f"ip:0:{len(texts[1])}", 2: "", 3: ""}
+    kept = line_dedup.drop_shared_lines(table).collect()
+    assert {r.doc_id: r.text for r in kept} == dict(enumerate(texts))
+
+
 def test_section_counts_add_up(docs):
     encoding, _ = section_tokens._encoding(tokenizer_file(section_tokens.VOCABULARY))
     totals, sections = Counter(), Counter()
@@ -297,6 +324,22 @@ def test_language_model_beats_word_frequencies(spark):
     assert scored["score"].sum() > 0.9 * scored["base_score"].sum()
 
 
+def test_base_scores_match_plain_counts(docs):
+    texts = {
+        k: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
+        for k, t in enumerate(_texts())
+    }
+    held_out = {k: zlib.crc32(str(k).encode()) % 7 == 2 for k in texts}
+    counts = Counter(w for k, words in texts.items() if not held_out[k] for w in words)
+    total = sum(counts.values())
+    for k, row in _by_id(language_model.score_texts(docs)).items():
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in texts[k])
+        known = sum(counts[w] > 0 for w in texts[k])
+        assert (row.held_out, row.n_tokens, row.n_known) == (held_out[k], len(texts[k]), known)
+        assert row.train_tokens == total and row.base_score == pytest.approx(base)
+        assert row.score <= 1e-9
+
+
 def test_context_favours_one_token_over_others_of_its_class(spark):
     cycle = [f"{a}{b}ing" for a in "bdgklmnp" for b in "aeiou"]
     rows = [(k, " ".join((cycle * 3)[k % 40 : k % 40 + 60])) for k in range(300)]
