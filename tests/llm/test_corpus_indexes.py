@@ -107,15 +107,14 @@ def test_manifest_proofs(docs, rows, tmp_path):
     assert Counter(map(tuple, found.collect())) == expected
 
 
-def test_manifest_of_many_levels(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merkle_manifest, "DIGITS", 2)
-    monkeypatch.setattr(merkle_manifest, "WIDTH", 4)
-    numbers = spark.range(77).withColumnRenamed("id", "doc_id")
+def test_manifest_of_several_stored_levels(spark, tmp_path):
+    size = merkle_manifest.WIDTH**2 + 5
+    numbers = spark.range(size).withColumnRenamed("id", "doc_id")
     leaf = merkle_manifest.leaf_digest(F.col("doc_id"))
     leaves = numbers.select(F.lit("").alias("branch"), "doc_id", leaf.alias("leaf"))
     proofs = merkle_manifest.write_manifest(leaves, f"{tmp_path}/manifest").collect()
-    root, siblings = _tree([_hash(f"{len(str(k))}:{k}") for k in range(77)])
-    assert len(proofs) == 77
+    root, siblings = _tree([_hash(f"{len(str(k))}:{k}") for k in range(size)])
+    assert len(proofs) == size
     for row in proofs:
         assert row.root.hex() == row.subroot.hex() == root
         parts = [(s.before + s.after).hex() for s in row.steps]
