@@ -155,6 +155,17 @@ def test_search(spark, docs, rows, monkeypatch, block_bytes):
     assert len(found) == len(expected)
 
 
+def test_search_of_many_long_texts(spark):
+    """Texts that do not fit into one slice of a batch are each searched as they are."""
+    made = [(k, f"Common Word{k} " * 60_000) for k in range(12)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").coalesce(1)
+    items = [(k, f"word{k}") for k in range(12)]
+    found = lexical_search.search(docs, spark.createDataFrame(items, "item_id int, text string"))
+    assert sorted((r.item_id, r["rank"], r.doc_id) for r in found.collect()) == [
+        (k, 1, k) for k in range(12)
+    ]
+
+
 def _without_repeats(texts: list[bytes], length: int) -> list[tuple[bytes, int]]:
     """What is left of each text, and how many runs of bytes are gone."""
     counts = Counter(t[k : k + length] for t in texts for k in range(len(t) - length + 1))
