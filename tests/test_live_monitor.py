@@ -66,3 +66,19 @@ def test_monitor_of_several_files_with_a_stop_between(spark, small_dir, expected
             )
     found = monitor_stream.monitor_table(spark, tables).collect()
     assert_same_rows(found, [tuple(r) for r in expected], digits=5)
+
+
+@pytest.fixture(scope="module")
+def folder_dir(spark, small_dir):
+    """The small tables, with the feed as a folder of three files."""
+    root = tempfile.mkdtemp(prefix="feed-folder-")
+    os.symlink(f"{small_dir}/invoice_lines.parquet", f"{root}/invoice_lines.parquet")
+    feed = spark.read.parquet(f"{small_dir}/line_feed.parquet")
+    feed.repartition(3).write.parquet(f"{root}/line_feed.parquet")
+    return root
+
+
+def test_clean_lines_of_a_feed_folder(spark, small_dir, folder_dir):
+    whole = feed_jobs.stream_clean_lines(spark, small_dir).collect()
+    assert len(whole) > 10
+    assert_same_rows(feed_jobs.stream_clean_lines(spark, folder_dir).collect(), whole)
