@@ -82,3 +82,8 @@ def test_clean_lines_of_a_feed_folder(spark, small_dir, folder_dir):
     whole = feed_jobs.stream_clean_lines(spark, small_dir).collect()
     assert len(whole) > 10
     assert_same_rows(feed_jobs.stream_clean_lines(spark, folder_dir).collect(), whole)
+
+
+def test_monitor_of_a_feed_folder(spark, folder_dir, expected):
+    found = feed_jobs.live_demand_monitor(spark, folder_dir).collect()
+    assert_same_rows(found, [tuple(r) for r in expected], digits=5)
