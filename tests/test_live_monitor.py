@@ -87,3 +87,9 @@ def test_clean_lines_of_a_feed_folder(spark, small_dir, folder_dir):
 def test_monitor_of_a_feed_folder(spark, folder_dir, expected):
     found = feed_jobs.live_demand_monitor(spark, folder_dir).collect()
     assert_same_rows(found, [tuple(r) for r in expected], digits=5)
+
+
+def test_daily_demand_of_a_feed_folder(spark, small_dir, folder_dir):
+    whole = feed_jobs.stream_daily_demand(spark, small_dir).collect()
+    assert len(whole) > 10
+    assert_same_rows(feed_jobs.stream_daily_demand(spark, folder_dir).collect(), whole)
