@@ -131,6 +131,26 @@ def test_forest_follows_a_planted_signal(spark):
     assert all(shares[f].importance == 0 for f in NUMERIC_FEATURES if f not in ("unit_price", "lag_1"))
 
 
+def test_forest_is_the_same_whether_nodes_are_split_in_parts_or_in_one_task(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for k in range(900):
+        values = dict.fromkeys(NUMERIC_FEATURES, 1.0) | {
+            "unit_price": float(rng.integers(1, 90)), "lag_1": float(rng.integers(0, 9))
+        }
+        quantity = 7 * values["lag_1"] + values["unit_price"] // 10 + float(rng.integers(0, 3))
+        day = dt.date(2022, 1, 1) + dt.timedelta(days=k)
+        rows.append(("ABC"[k % 3], day, quantity, *values.values()))
+    train = spark.createDataFrame(rows, PANEL_SCHEMA)
+    whole, parts = (
+        forecast.fit_forest_demand(train, trees=4, depth=6, rows_at_once=n) for n in (10_000, 100)
+    )
+    (a,), (b,) = whole.parts, parts.parts
+    assert (a.feature == b.feature).all() and (a.cut == b.cut).all()
+    assert np.allclose(a.value[:, 2:], b.value[:, 2:]) and np.allclose(whole.gains, parts.gains)
+    assert (a.feature[:, 1] >= 0).all() and (a.feature[:, 64:] == -1).all()
+
+
 def test_price_updates_match_dense_fits(spark, small_dir):
     found = {r.stock_code: r for r in export_jobs.price_update_list(spark, small_dir).collect()}
     best = {r.stock_code: r for r in export_jobs.recommended_prices_table(spark, small_dir).collect()}
