@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillsight.config import NUMERIC_FEATURES
-from tillsight.operators import forecast, planning, pricing
+from tillsight.operators import forecast, forest, planning, pricing
 from tillsight.plans import export_jobs
 
 PANEL_SCHEMA = "stock_code string, date date, quantity double, " + ", ".join(
@@ -151,6 +151,33 @@ def test_forest_is_the_same_whether_nodes_are_split_in_parts_or_in_one_task(spar
     assert (a.feature[:, 1] >= 0).all() and (a.feature[:, 64:] == -1).all()
 
 
+def test_a_tree_counts_only_the_smaller_child_of_each_node(monkeypatch):
+    rng = np.random.default_rng(8)
+    inputs = [rng.integers(0, 20, 3000), rng.integers(0, 7, 3000)]
+    demand = (inputs[0] * 3 + inputs[1] ** 2 + rng.integers(0, 4, 3000)).astype(float)
+    rows = forest.binned(inputs, [np.arange(19), np.arange(6)])
+    counted, count = [], forest._histograms
+
+    def counting(node, binned, *rest):
+        counted.append(len(binned))
+        return count(node, binned, *rest)
+
+    monkeypatch.setattr(forest, "_histograms", counting)
+    drawn_once = rows | 1 << 2 * forest.BITS
+    (at, feature, cut, value), gains = forest._grow(drawn_once, demand, 2, 1, 6, 3)
+    assert counted[0] == 3000 and len(counted) == 6 and max(counted[1:]) <= 1500
+
+    tree = forest.Trees(
+        np.full((1, 128), forest.LEAF, "int8"), np.zeros((1, 128), "uint8"), np.zeros((1, 128))
+    )
+    tree.feature[0, at], tree.cut[0, at], tree.value[0, at] = feature, cut, value
+    leaf = tree.node_of(0, rows)
+    means = np.bincount(leaf, demand) / np.maximum(np.bincount(leaf), 1)
+    assert np.allclose(tree.mean(rows), means[leaf]) and np.bincount(leaf)[leaf].min() >= 3
+    left_over = np.square(demand - means[leaf]).sum()
+    assert np.isclose(gains.sum(), np.square(demand - demand.mean()).sum() - left_over)
+
+
 def test_price_updates_match_dense_fits(spark, small_dir):
     found = {r.stock_code: r for r in export_jobs.price_update_list(spark, small_dir).collect()}
     best = {r.stock_code: r for r in export_jobs.recommended_prices_table(spark, small_dir).collect()}
