@@ -81,3 +81,31 @@ def test_upload_jobs_run_on_the_tables(spark, small_dir):
     pricing = upload_jobs.upload_pricing(spark, small_dir).collect()
     assert {r.upload_id for r in pricing} == ok
     assert all(r.status in ("priced", "no_eligible_product") for r in pricing)
+
+
+def test_cleaning_rules_do_not_split_lines_again(spark):
+    inspected = uploads.inspect_uploads(_uploads(spark))
+    tx = uploads.upload_transactions(inspected, uploads.upload_lines(inspected))
+    plan = tx._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(_line#") == 1
+
+
+def test_pricing_computes_the_panel_once(spark, small_dir):
+    plan = upload_jobs.upload_pricing(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    assert "posexplode(" not in plan.toString()
+
+
+def test_files_without_lines_or_with_repeated_and_blank_headers(spark):
+    # Made-up files for the test.
+    bodies = [b"\n\r\n", b",Quantity,Quantity,,StockCode\n1,2,3,4,A\n", None]
+    rows = [(k, "made-up.csv", body) for k, body in enumerate(bodies)]
+    files = spark.createDataFrame(rows, "upload_id bigint, file_name string, body binary")
+    inspected = uploads.inspect_uploads(files)
+    got = {r.upload_id: (r.status, r.missing, r.raw_rows) for r in inspected.collect()}
+    assert got == {
+        0: ("missing_columns", ["StockCode", "Quantity", "InvoiceDate", "UnitPrice"], 0),
+        1: ("missing_columns", ["InvoiceDate", "UnitPrice"], 1),
+        2: ("ok", [], None),
+    }
+    lines = uploads.upload_lines(inspected).collect()
+    assert [(r.upload_id, r.StockCode, r.Quantity) for r in lines] == [(1, "A", "2")]

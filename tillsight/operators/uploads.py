Upload pricing: split and clean every uploaded line once

Symptom: upload_pricing took 66 task seconds and shuffled 28 MB for 2,000 small
files (6.1 task seconds and 6 MB for 200 files).
Evidence: both slow stages parsed all files, since two branches read the panel
through different plans. The conditions of the cleaning rules were pushed below the
parser, and each of them split its line again.
Fix: fields come out of a generator, which conditions can't pass; the header is
checked once a file; the panel is written once for all pricing steps.
Effect: at 1 GB of input CPU 886 -> 438 s, shuffle 0.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5962 -> 1386 s, shuffle 1.67 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 0.88 GB, longest task 199 -> 72 s, peak JVM execution memory of a task 1117 -> 1050 MB; with hot keys, at 1 GB of input CPU 1172 -> 431 s, shuffle 0.63 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.15 GB, longest task 53 -> 21 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -84,10 +84,8 @@ def inspect_uploads(uploads: DataFrame) -> DataFrame:
         F.when(readable, _lines(F.col("body"))).alias("_lines"),
     )
     step = step.withColumn("_header", _header_names(F.try_element_at("_lines", F.lit(1))))
-    missing = F.filter(
-        F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]),
-        lambda c: ~F.coalesce(F.array_contains(F.col("_header"), c), F.lit(False)),
-    )
+    header = F.coalesce("_header", F.array().cast("array<string>"))
+    missing = F.array_except(F.array(*[F.lit(c) for c in REQUIRED_COLUMNS]), header)
     step = step.withColumn("_missing", F.when(F.col("_readable"), missing))
     status = (
         F.when(~F.col("_readable"), STATUS_UNREADABLE)
@@ -120,13 +118,15 @@ def upload_lines(inspected: DataFrame) -> DataFrame:
     Field text is kept as written; missing-value tokens and empty fields are
     null; a column the file lacks is null.
     """
-    readable = inspected.filter(F.col("status") != STATUS_UNREADABLE)
-    exploded = readable.select(
+    # Unreadable uploads have no array of lines, so they give no rows.
+    exploded = inspected.select(
         "upload_id",
         *[f"pos_{c}" for c in RAW_COLUMNS],
         F.posexplode("lines").alias("line_no", "_line"),
     ).filter(F.col("line_no") >= 1)
-    with_fields = exploded.withColumn("_f", _field_values(F.col("_line")))
+    # Filters on fields can't pass a generator. Without it, every condition of the
+    # cleaning rules would split the line again.
+    with_fields = exploded.select("*", F.explode(F.array(_field_values(F.col("_line")))).alias("_f"))
 
     def field(name: str) -> Column:
         pos = F.col(f"pos_{name}")

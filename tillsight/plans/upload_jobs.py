@@ -12,11 +12,22 @@ from pyspark.sql import functions as F
 
 from tillsight.config import TRANSACTION_COLUMNS
 from tillsight.operators import features, forecast, pricing, profile, uploads
+from tillsight.session import materialize
 from tillsight.sources.uploads import read_uploads
 
 KEYS = ("upload_id",)
 PRICED = "priced"
 NO_ELIGIBLE = "no_eligible_product"
+# What the pricing branch reads of the panel.
+PRICING_COLUMNS = (
+    "stock_code",
+    "date",
+    "quantity",
+    "unit_price",
+    "day_of_week",
+    "month",
+    "is_weekend",
+)
 
 
 def inspected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +86,12 @@ def pricing_per_upload(ok: DataFrame, daily: DataFrame) -> DataFrame:
     """The pricing branch inside each upload: focal product, its elasticity
     and revenue-maximising price; uploads without an eligible product get a
     status and nulls."""
-    panel = features.daily_product_dataset(daily, keys=KEYS)
+    # Statistics, fit, price range and scenario all read the panel. Writing it saves
+    # parsing and cleaning every file again for each of them.
+    panel = materialize(
+        features.daily_product_dataset(daily, keys=KEYS).select(*KEYS, *PRICING_COLUMNS),
+        "upload-panel",
+    )
     eligible = pricing.eligible_products(pricing.product_stats(panel, keys=KEYS))
     focal = pricing.focal_per_key(eligible, KEYS)
     ds = pricing.elasticity_dataset(panel, focal, keys=KEYS)
