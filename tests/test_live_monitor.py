@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows
+from tillsight.config import LINE_KEY
 from tillsight.operators import cleaning, features, forecast
 from tillsight.plans import export_jobs, feed_jobs, forecast_jobs
 from tillsight.streaming import feed_stream, monitor_stream
@@ -93,3 +94,32 @@ def test_daily_demand_of_a_feed_folder(spark, small_dir, folder_dir):
     whole = feed_jobs.stream_daily_demand(spark, small_dir).collect()
     assert len(whole) > 10
     assert_same_rows(feed_jobs.stream_daily_demand(spark, folder_dir).collect(), whole)
+
+
+def test_monitor_tells_lines_apart_by_every_column_but_keeps_few(spark):
+    # Made-up lines for the test: one line twice, and one change to it at a time.
+    line = {
+        "InvoiceNo": "1",
+        "StockCode": "A",
+        "Description": "Mug",
+        "Quantity": 2.0,
+        "InvoiceDate": "1/5/2024 9:30",
+        "UnitPrice": 3.5,
+        "CustomerID": 7,
+        "Country": "UK",
+    }
+    changes = [{}, {}, {"InvoiceNo": None}, {"InvoiceNo": "null"}, {"InvoiceNo": ""}]
+    changes += [{"StockCode": "a"}, {"Description": None}, {"Description": "UK"}, {"Quantity": 3.0}]
+    changes += [{"InvoiceDate": "1/5/2024 9:31"}, {"UnitPrice": 3.0}, {"CustomerID": None}]
+    changes += [{"CustomerID": 8}, {"Country": None}, {"Country": "Mug"}]
+    schema = (
+        "InvoiceNo string, StockCode string, Description string, Quantity double, "
+        "InvoiceDate string, UnitPrice double, CustomerID bigint, Country string"
+    )
+    raw = spark.createDataFrame([tuple((line | c).values()) for c in changes], schema)
+    lines = cleaning.normalize_lines(raw).select(*LINE_KEY)
+    tables = monitor_stream.MonitorTables(tempfile.mkdtemp(prefix="monitor-"))
+    monitor_stream.start_monitor(lines, tables)
+    kept = spark.read.parquet(tables.lines)
+    assert kept.count() == lines.distinct().count() == len(changes) - 1
+    assert not {"description", "country", "invoice_no"} & set(kept.columns)

Live monitor: keep a digest of the columns that are only compared

Symptom: live_demand_monitor spilled 403 MB and shuffled 1,772 MB for 9.1 million
exported lines on 6 local cores with a heap of 2.6 GB.
Evidence: 350 MB were spilled by the map side of removing repeated lines and 52 MB by
sorting lines by day. Both held all eight columns of over a million lines in a task.
Fix: a line is kept as product, day, units, price and one digest of its other columns.
Effect: at 1 GB of input CPU 2671 -> 2153 s, shuffle 15.20 -> 10.08 GB, spill 3.53 -> 0.00 GB, read 2.47 -> 3.53 GB, longest task 85 -> 66 s, peak JVM execution memory of a task 805 -> 772 MB; at 6 GB of input CPU 12291 -> 10002 s, shuffle 94.13 -> 58.22 GB, spill 21.64 -> 0.00 GB, read 13.64 -> 19.59 GB, longest task 76 -> 68 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 2624 -> 2214 s, shuffle 15.12 -> 10.00 GB, spill 2.63 -> 0.00 GB, read 2.53 -> 3.58 GB, longest task 82 -> 62 s, peak JVM execution memory of a task 1107 -> 772 MB.

@@ -403,7 +403,8 @@ def live_demand_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scratch_dir(spark)
     feed = f"{data_dir}/line_feed.parquet"
-    name = f"monitor-{input_version(spark, feed)}"
+    # The name belongs to the layout of the tables: others are not continued.
+    name = f"monitor_short_lines-{input_version(spark, feed)}"
     tables = MonitorTables(resumable_run_dir(spark, name, f"{data_dir}/invoice_lines.parquet"))
     export = cleaning.normalize_lines(export_jobs.export_lines(spark, data_dir))
     monitor_stream.start_monitor(export.where("reason is null"), tables)
